@@ -1,0 +1,23 @@
+"""Join helpers that keep the plan safe as tables grow."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Daily tables (one row per calendar day, a few repeats) stay far below this
+# bound: a century of days is under 40,000 rows.
+DAILY_ROWS_BOUND = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DAILY_ROWS_BOUND) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it fits ``max_rows``.
+
+    Beyond the bound the frame is returned unchanged and Spark plans a
+    shuffled join (and adaptive execution may still broadcast it at run time).
+    The count is one small job over a side that is small by design, such as
+    the daily rate table or a calendar derived from it.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
