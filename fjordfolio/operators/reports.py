@@ -37,13 +37,17 @@ def lump_sum_positions(fact: DataFrame) -> DataFrame:
 def top_positions_by_balance(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most valuable positions.
 
+    Ties on value, names and cost are broken by ticker so the ranking is
+    repeatable.
+
     ``orderBy().limit()`` plans as a take-ordered operator: each task keeps
     its own top ``k`` and only those reach the final merge, so no full sort
     or shuffle of the fact happens.
     """
     order = [F.col("balance").desc(), F.col("asset_name").asc_nulls_first(),
              F.col("strategy_name").asc_nulls_first(),
-             F.col("strategy_details").asc_nulls_first(), F.col("purchase_sum").desc()]
+             F.col("strategy_details").asc_nulls_first(), F.col("purchase_sum").desc(),
+             F.col("asset_id").asc_nulls_first()]
     top = fact.where(F.col("balance").isNotNull()).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       *FACT_COLUMNS)

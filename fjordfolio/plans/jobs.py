@@ -25,7 +25,8 @@ def _sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def _folder_key(path: str) -> str:
+def folder_key(path: str) -> str:
+    """Short stable key naming the state folder of a job over ``path``."""
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
 
 
@@ -98,7 +99,7 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
     finished step and redoes at most the step that was cut off.  The loop is
     over exports (a short list of ids), never over data rows.
     """
-    state = (state_dir or f"{warehouse_dir(spark)}/apply_all_exports/{_folder_key(data_dir)}")
+    state = (state_dir or f"{warehouse_dir(spark)}/apply_all_exports/{folder_key(data_dir)}")
     progress = f"{state}/_progress"
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
     order = [r["export_id"] for r in

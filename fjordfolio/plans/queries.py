@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjordfolio.operators import checks, fx, ledger, portfolio, prices, reports
 from fjordfolio.plans import jobs
-from fjordfolio.sources.sinks import new_run_dir, write_table
+from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
+from fjordfolio.streaming import jobs as streams
 from fjordfolio.sources.tables import read_table
 
 # Default report day and look-back windows.
@@ -328,3 +329,26 @@ def ingest_ledger_export(spark: SparkSession, d: str) -> DataFrame:
 
 def apply_all_exports(spark: SparkSession, d: str) -> DataFrame:
     return jobs.apply_all_exports(spark, d)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, d: str, job: str) -> tuple[str, str]:
+    key = jobs.folder_key(d)
+    return (f"{warehouse_dir(spark)}/{job}/{key}/table",
+            f"{checkpoint_dir(spark)}/{job}/{key}")
+
+
+def stream_export_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Run the export quarantine stream over the folder's exports until caught up."""
+    sink, ckpt = _stream_dirs(spark, d, "stream_export_quarantine")
+    streams.start_export_quarantine(spark, d, sink, ckpt,
+                                    file_glob="ledger_export.parquet").awaitTermination()
+    return streams.read_quarantine(spark, sink)
+
+
+def stream_rate_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Run the rate store stream over the folder's rate documents until caught up."""
+    table, ckpt = _stream_dirs(spark, d, "stream_rate_documents")
+    streams.start_rate_store(spark, d, table, ckpt, file_glob="rate_feed.parquet").awaitTermination()
+    return streams.read_rate_store(spark, table)
