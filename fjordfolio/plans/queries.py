@@ -334,9 +334,14 @@ def apply_all_exports(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, d: str, job: str) -> tuple[str, str]:
-    key = jobs.folder_key(d)
-    return (f"{warehouse_dir(spark)}/{job}/{key}/table",
-            f"{checkpoint_dir(spark)}/{job}/{key}")
+    """Output table and checkpoint of a stream over ``d``.
+
+    The checkpoint records which files reached which table, so its folder is
+    keyed by both the source and the table location: a new warehouse starts
+    a new stream instead of resuming one whose output lives elsewhere.
+    """
+    table = f"{warehouse_dir(spark)}/{job}/{jobs.folder_key(d)}/table"
+    return table, f"{checkpoint_dir(spark)}/{job}/{jobs.folder_key(d + '|' + table)}"
 
 
 def stream_export_quarantine(spark: SparkSession, d: str) -> DataFrame:
