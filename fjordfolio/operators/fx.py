@@ -157,7 +157,7 @@ def first_complete_day(feed: DataFrame) -> DataFrame:
     complete day give no row.
     """
     docs = with_days(feed)
-    first = F.element_at(F.filter("days", is_complete), 1)
+    first = F.try_element_at(F.filter("days", is_complete), F.lit(1))
     picked = docs.select("doc_id", "fetched_at", "kind", first.alias("day"))
     rates = complete_day_rates(F.col("day"))
     return (picked.where(F.col("day").isNotNull())

@@ -18,11 +18,13 @@ from fjordfolio.operators import checks, fx, ledger, portfolio
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
                                       warehouse_dir, write_table)
-from fjordfolio.sources.tables import read_table
+from fjordfolio.sources.tables import read_table, spread_narrow_scan
 
 
 def _sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+    heavy = ("ledger_export", "rate_feed")
+    return [spread_narrow_scan(read_table(spark, data_dir, n)) if n in heavy
+            else read_table(spark, data_dir, n) for n in names]
 
 
 def folder_key(path: str) -> str:

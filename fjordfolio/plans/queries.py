@@ -14,7 +14,7 @@ from fjordfolio.operators import checks, fx, ledger, portfolio, prices, reports
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
-from fjordfolio.sources.tables import read_table
+from fjordfolio.sources.tables import read_table, spread_narrow_scan
 
 # Default report day and look-back windows.
 DEFAULT_AS_OF = "2026-12-31"
@@ -22,8 +22,14 @@ STALE_PRICE_DAYS = 30
 RATE_HISTORY_DAYS = 730
 
 
+# Tables whose rows carry heavy per-row work: text cells to clean and parse,
+# XML documents to parse.
+CPU_HEAVY_TABLES = ("ledger_export", "rate_feed")
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread_narrow_scan(df) if name in CPU_HEAVY_TABLES else df
 
 
 def _fact(spark: SparkSession, d: str) -> DataFrame:

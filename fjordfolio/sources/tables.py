@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A table stored as one large file or row group is read by a single task,
+    which then does all per-row work (text cleaning, XML parsing) alone.
+    Such a scan is redistributed round-robin over the default parallelism;
+    a scan that is already wide (the normal case for large tables) is
+    returned unchanged, with no shuffle added.
+    """
+    width = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < width:
+        return df.repartition(width)
+    return df
+
+
 def read_sheet_csv(spark: SparkSession, path: str, export_id: int,
                    exported_at: str) -> DataFrame:
     """Read a folder of CSV sheet exports as an export table, every cell as text.
