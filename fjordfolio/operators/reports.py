@@ -7,7 +7,7 @@ no window sees a hot instrument's raw trades.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordfolio.functions import checked_broadcast, is_lump, line_cost, share_pct, to_nok
@@ -127,22 +127,56 @@ def instrument_trade_summary(ledger: DataFrame) -> DataFrame:
         F.sum(F.when(~is_lump("amounts"), F.col("amounts"))).alias("net_units"))
 
 
+# Buckets per unit of natural log for the median's first pass: a bucket spans
+# about 0.1 percent of value, so a group's histogram has at most a few
+# thousand buckets per decade of prices it covers.
+MEDIAN_BUCKETS_PER_LOG = 1000
+
+
+def _value_bucket(value: Column) -> Column:
+    """A bigint that never decreases as ``value`` grows (log scale, sign aware)."""
+    scaled = F.floor(F.log(F.abs(value)) * F.lit(MEDIAN_BUCKETS_PER_LOG))
+    offset = F.lit(2_000_000_000)
+    return (F.when(value > 0, offset + scaled)
+            .when(value < 0, -offset - scaled)
+            .otherwise(F.lit(0))).cast("bigint")
+
+
+def _rank_window(keys: list[str], order: str) -> Window:
+    return (Window.partitionBy(*keys).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact lower median of ``value`` per ``keys``: the ceil(n/2)-th smallest value.
 
-    Rows are first counted per (keys, value), so each group's window runs over
-    its distinct values rather than its rows; the running count then finds
-    the value holding the middle rank.
+    Exact selection in two passes, so no window ever holds a group's rows:
+
+    1. Rows are counted per (group, log-scale bucket of the value).  A running
+       count over each group's buckets (a few thousand at most) finds the
+       bucket holding the middle rank and how many rows lie below it.
+    2. Only rows of that one bucket per group are counted per distinct value,
+       and a running count over those values finds the exact one.
+
+    Both passes aggregate before they shuffle, so a hot group's rows collapse
+    map-side into bucket counts.  NULL values are ignored.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = (Window.partitionBy(*keys).orderBy(value)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, value, F.sum("_c").over(w_run).alias("_upto"),
-                           F.sum("_c").over(w_all).alias("_n"),
-                           (F.sum("_c").over(w_run) - F.col("_c")).alias("_before"))
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value) \
+        .withColumn("_bucket", _value_bucket(F.col(value)))
+    hist = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(_rank_window(keys, "_bucket"))
+    total = F.sum("_c").over(Window.partitionBy(*keys))
+    ranked = hist.select(*keys, "_bucket", "_c", upto.alias("_upto"), total.alias("_n"))
     target = F.ceil(F.col("_n") / 2)
-    return (ranked.where((F.col("_before") < target) & (F.col("_upto") >= target))
+    middle = (ranked.where((F.col("_upto") - F.col("_c") < target) & (F.col("_upto") >= target))
+              .select(*keys, "_bucket", (F.col("_upto") - F.col("_c")).alias("_below"),
+                      target.alias("_target")))
+    inside = (rows.join(middle, [*keys, "_bucket"])
+              .groupBy(*keys, value, "_below", "_target").agg(F.count(F.lit(1)).alias("_c")))
+    upto_v = F.sum("_c").over(_rank_window(keys, value)) + F.col("_below")
+    ranked_v = inside.select(*keys, value, "_c", "_target", upto_v.alias("_upto"))
+    return (ranked_v.where((F.col("_upto") - F.col("_c") < F.col("_target"))
+                           & (F.col("_upto") >= F.col("_target")))
             .select(*keys, F.col(value).alias("median")))
 
 

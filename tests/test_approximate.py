@@ -75,3 +75,17 @@ def test_lower_median_matches_sorting(spark):
     for name in ("hot", "one", "pair"):
         values = sorted(p for a, _, p in rows if a == name)
         assert got[name] == values[math.ceil(len(values) / 2) - 1]
+
+
+def test_lower_median_spreads_over_buckets_and_signs(spark):
+    rng = random.Random(11)
+    # Made-up values: many distinct values in one group, negatives, zero and near-equal values.
+    rows = [("wide", "X", rng.uniform(0.01, 5000.0)) for _ in range(4000)]
+    rows += [("signs", "Y", v) for v in (-5.0, -0.5, 0.0, 0.0, 1e-9, 3.0, 1.0000001, 1.0)]
+    rows += [("close", "Z", 100.0 + i * 1e-9) for i in range(11)]
+    df = spark.createDataFrame(rows, "asset_name string, currency string, price double")
+    got = {r["asset_name"]: r["median"] for r in
+           reports.lower_median(df, ["asset_name", "currency"], "price").collect()}
+    for name in ("wide", "signs", "close"):
+        values = sorted(p for a, _, p in rows if a == name)
+        assert got[name] == values[math.ceil(len(values) / 2) - 1]

@@ -158,3 +158,80 @@ def test_trailing_history_bounds(spark, feed):
     assert kept.where("date < DATE'2025-01-01'").count() == 0
     all_quotes = fx.parse_rate_feed(feed)
     assert kept.count() == all_quotes.where("date >= DATE'2025-01-01'").count()
+
+
+def _plain_complete_days(docs):
+    """(doc_id, fetched_at, kind, day_pos, date, usdnok, nokkrw) per complete timed day."""
+    out = []
+    for doc_id, fetched, kind, days in docs:
+        timed = [d for d in days if d[0] is not None]
+        for pos, (time, quotes) in enumerate(timed):
+            rates = plain_rates(quotes)
+            if rates:
+                out.append((doc_id, fetched, kind, pos, dt.date.fromisoformat(time), *rates))
+    return out
+
+
+def _plain_newest(complete):
+    best = {}
+    for doc_id, fetched, _, pos, day, u, k in complete:
+        rank = (fetched, doc_id, -pos)
+        if day not in best or rank > best[day][0]:
+            best[day] = (rank, u, k, doc_id)
+    return {day: (u, k, doc_id) for day, (_, u, k, doc_id) in best.items()}
+
+
+def test_newest_feed_rates_and_reconciliation(spark, feed, docs, data_root):
+    newest = _plain_newest(_plain_complete_days(docs))
+    got = {r["date"]: (r["usdnok"], r["nokkrw"], r["doc_id"]) for r in fx.newest_feed_rates(feed).collect()}
+    assert set(got) == set(newest)
+    for day, (u, k, doc_id) in newest.items():
+        assert got[day][2] == doc_id
+        assert got[day][0] == pytest.approx(u) and got[day][1] == pytest.approx(k)
+    stored = read_table(spark, str(data_root / "sf0.01"), "fx_rates")
+    rows = stored.collect()
+    want = []
+    for r in rows:
+        f = newest.get(r["date"])
+        if f is None:
+            want.append((r["date"], "missing_in_feed"))
+        elif abs(f[0] - r["usdnok"]) > 1e-9 * abs(f[0]) or abs(f[1] - r["nokkrw"]) > 1e-9 * abs(f[1]):
+            want.append((r["date"], "differs"))
+    stored_days = {r["date"] for r in rows}
+    want += [(day, "missing_in_store") for day in newest if day not in stored_days]
+    got_rows = [(r["date"], r["status"]) for r in fx.feed_vs_stored_rates(feed, stored).collect()]
+    assert sorted(got_rows) == sorted(want)
+
+
+def test_refresh_and_history_follow_the_rules(spark, data_root):
+    from fjordfolio.plans import jobs
+    import tempfile
+    d = str(data_root / "sf0.01")
+    feed = read_table(spark, d, "rate_feed")
+    docs = [(r["doc_id"], r["fetched_at"], r["kind"], plain_days(r["xml"])) for r in feed.collect()]
+    stored = [tuple(r) for r in read_table(spark, d, "fx_rates").collect()]
+    # Daily refresh: each daily document's first complete day; latest fetch per date decides.
+    firsts = {}
+    for doc_id, fetched, kind, days in docs:
+        if kind != "daily":
+            continue
+        for time, quotes in (x for x in days if x[0] is not None):
+            rates = plain_rates(quotes)
+            if rates:
+                day = dt.date.fromisoformat(time)
+                if day not in firsts or (fetched, doc_id) > firsts[day][0]:
+                    firsts[day] = ((fetched, doc_id), rates)
+                break
+    want = [(day, *firsts[day][1]) if day in firsts else (day, u, k) for day, u, k in stored]
+    want += [(day, *v[1]) for day, v in firsts.items() if day not in {s[0] for s in stored}]
+    from frames import norm
+    got = jobs.refresh_daily_rates(spark, d, out_dir=tempfile.mkdtemp(prefix="refresh-"))
+    assert diff_rows([tuple(norm(v) for v in r) for r in got.collect()],
+                     [tuple(norm(v) for v in r) for r in want]) is None
+    # History load: complete days of 'hist' documents within 730 days of the fetch day.
+    hist = [(day, u, k) for doc_id, fetched, kind, pos, day, u, k in _plain_complete_days(docs)
+            if kind == "hist" and day >= fetched.date() - dt.timedelta(days=730)]
+    table = tempfile.mkdtemp(prefix="history-") + "/fx_rates"
+    loaded = jobs.load_rate_history(spark, d, table_dir=table)
+    assert diff_rows([tuple(norm(v) for v in r) for r in loaded.collect()],
+                     [tuple(norm(v) for v in r) for r in stored + hist]) is None
