@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordfolio.sources.schemas import REQUIRED
@@ -17,6 +17,21 @@ from fjordfolio.sources.schemas import REQUIRED
 BALANCE_MISMATCH = "Sum mismatch between balance views"
 
 
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL (a not-null test)."""
+    return df.where(F.col(column).isNull())
+
+
+def repeated_combinations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(columns..., n)`` for each combination held by more than one row; NULLs group."""
+    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+
+
+def failing_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows for which ``predicate`` is false; a NULL outcome passes, as in SQL tests."""
+    return df.where(~F.coalesce(predicate, F.lit(True)))
+
+
 def rate_null_check(fx: DataFrame) -> DataFrame:
     """One row per stored rate row and per column among date, usdnok, nokkrw that is NULL."""
     entries = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).isNull().alias("null"))
@@ -52,8 +67,7 @@ def instrument_name_repeats(instruments: DataFrame) -> DataFrame:
 
 def ledger_key_repeats(ledger: DataFrame) -> DataFrame:
     """Trade keys (date, name, price, units) held by more than one stored row."""
-    return (ledger.groupBy("date", "asset_name", "price", "amounts")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    return repeated_combinations(ledger, ["date", "asset_name", "price", "amounts"])
 
 
 def missing_parent(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
@@ -83,9 +97,9 @@ def negative_status_check(fact: DataFrame) -> DataFrame:
     """Fact rows with negative units or negative value, one row per broken rule."""
     cols = ["asset_name", "asset_id", "strategy_name", "strategy_details",
             "purchase_amounts", "purchase_sum", "balance"]
-    units = fact.where(F.col("purchase_amounts") < 0).select(
+    units = failing_rows(fact, F.col("purchase_amounts") >= 0).select(
         F.lit("purchase_amounts").alias("rule"), *cols)
-    value = fact.where(F.col("balance") < 0).select(F.lit("balance").alias("rule"), *cols)
+    value = failing_rows(fact, F.col("balance") >= 0).select(F.lit("balance").alias("rule"), *cols)
     return units.unionByName(value)
 
 
@@ -116,7 +130,7 @@ def data_test_results(ledger: DataFrame, fx: DataFrame, instruments: DataFrame,
     Staged rates are the stored rates projected, so their tests count the same
     rows; Spark reuses the scans.
     """
-    nulls = {c: fx.where(F.col(c).isNull()) for c in ("date", "usdnok", "nokkrw")}
+    nulls = {c: null_rows(fx, c) for c in ("date", "usdnok", "nokkrw")}
     counts = [
         _count("fx_date_not_null", nulls["date"]),
         _count("fx_usdnok_not_null", nulls["usdnok"]),
@@ -134,8 +148,8 @@ def data_test_results(ledger: DataFrame, fx: DataFrame, instruments: DataFrame,
         _count("ledger_strategy_exists",
                missing_parent(ledger, "strategy_name", strategies, "name")),
         _count("ledger_key_unique", ledger_key_repeats(ledger)),
-        _count("fact_units_non_negative", fact.where(F.col("purchase_amounts") < 0)),
-        _count("fact_balance_non_negative", fact.where(F.col("balance") < 0)),
+        _count("fact_units_non_negative", failing_rows(fact, F.col("purchase_amounts") >= 0)),
+        _count("fact_balance_non_negative", failing_rows(fact, F.col("balance") >= 0)),
         _count("balance_views_agree", balance_check),
     ]
     return (reduce(DataFrame.unionByName, counts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjordfolio.functions import checked_broadcast
+from fjordfolio.functions import checked_broadcast, utc_date
 from fjordfolio.sources.rate_feed import (complete_day_rates, day_cross_rates, is_complete,
                                           with_days)
 
@@ -226,7 +226,7 @@ def history_rows(feed: DataFrame, days: int = 730) -> DataFrame:
     """Complete days of history documents dated on or after the fetch day minus
     ``days`` (UTC), one row each, no deduplication across documents."""
     hist = complete_days(feed.where(F.col("kind") == "hist"))
-    since = F.date_sub(F.to_date(F.col("fetched_at")), days)
+    since = F.date_sub(utc_date("fetched_at"), days)
     return hist.where(F.col("date") >= since).select("date", "usdnok", "nokkrw")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordfolio.functions import LUMP, checked_broadcast, is_lump, line_cost, to_nok
+from fjordfolio.operators.checks import BALANCE_MISMATCH
 from fjordfolio.operators.fx import latest_fx, with_rate_date
 
 POSITION_KEYS = ("asset_name", "strategy_name", "strategy_details")
@@ -260,4 +261,4 @@ def balance_consistency(by_instrument: DataFrame, by_group: DataFrame,
     s = by_strategy.agg(F.sum("balance")).scalar()
     mismatch = (F.abs(F.col("a") - g) >= 0.01) | (F.abs(F.col("a") - s) >= 0.01)
     return a.where(F.coalesce(mismatch, F.lit(False))) \
-        .select(F.lit("Sum mismatch between balance views").alias("error_message"))
+        .select(F.lit(BALANCE_MISMATCH).alias("error_message"))

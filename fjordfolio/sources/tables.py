@@ -39,11 +39,10 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 def read_sheet_csv(spark: SparkSession, path: str, export_id: int,
                    exported_at: str) -> DataFrame:
-    """Read a folder of CSV sheet exports as an export table, every cell as text.
+    """Read a folder of CSV files saved from the sheet as one export, every cell as text.
 
-    The header names the nine ledger cells; the sheet row number is kept from
-    the file order the way the sheet numbers them (header is row 1) only when
-    a ``row_no`` column is present, otherwise it is NULL.
+    The header row names the nine ledger cells; quoted cells may span lines.
+    A CSV file carries no sheet row numbers, so ``row_no`` is NULL.
     """
     text = ", ".join(f"`{c}` string" for c in LEDGER_CELLS)
     raw = (spark.read.option("header", True).option("multiLine", True)
