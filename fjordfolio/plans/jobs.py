@@ -70,10 +70,10 @@ def _load_one_export(spark: SparkSession, stored: DataFrame, export: DataFrame,
     changes = ledger.changed_rows(rows.where(F.col("parses")), stored) \
         .select("export_id", "row_no", *LEDGER_CELLS)
     staged = write_table(changes, f"{work_dir}/staged_changes")
-    verdict = ledger.load_blockers(rows, staged).first()
-    if verdict["n_unparsable"] or verdict["n_incomplete"]:
+    decision = ledger.load_blockers(rows, staged).first()
+    if decision["n_unparsable"] or decision["n_incomplete"]:
         return stored, "rejected"
-    if not verdict["n_changes"]:
+    if not decision["n_changes"]:
         return stored, "unchanged"
     merged = ledger.merge_ledger(stored, staged)
     return write_table(merged, f"{work_dir}/ledger"), "merged"
