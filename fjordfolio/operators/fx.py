@@ -41,7 +41,9 @@ def forward_fill_fx(fx: DataFrame) -> DataFrame:
     """
     days = fx_date_spine(fx).withColumnRenamed("calendar_date", "date")
     joined = days.join(fx, "date", "left")
-    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rates break ties within a date so the carried row is the same on every run.
+    running = (Window.orderBy("date", "usdnok", "nokkrw")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (joined.select(
         "date",
         F.last("usdnok", ignorenulls=True).over(running).alias("usdnok"),
@@ -73,7 +75,7 @@ def rate_date_map(fx: DataFrame) -> DataFrame:
     """``(date, rate_date)``: for every day, the latest stored rate date on or before it.
 
     Covers the calendar from the first stored date to the last; later days map
-    to the last stored date through ``rate_date_for``.  Bounded by the rate
+    to the last stored date through ``with_rate_date``.  Bounded by the rate
     span in days.
     """
     stored = fx.select("date").where(F.col("date").isNotNull()).distinct() \

@@ -284,7 +284,7 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
         (F.coalesce("local", F.lit(0.0))
          - F.coalesce(F.lag("local").over(prev), F.lit(0.0))).alias("delta"))
     currency = (instruments.where(F.col("asset_id").isNotNull()).groupBy("asset_id")
-                .agg(F.max_by("currency", "updated_at").alias("currency")))
+                .agg(F.max(F.struct("updated_at", "currency"))["currency"].alias("currency")))
     per_cur = (deltas.join(currency, deltas["symbol"] == currency["asset_id"], "left")
                .groupBy("currency", "date").agg(F.sum("delta").alias("delta")))
     last_day = per_cur.agg(F.max("date")).scalar()
@@ -295,9 +295,12 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
     local = (calendar.join(per_cur, ["currency", "date"], "left")
              .select("currency", "date",
                      F.sum(F.coalesce("delta", F.lit(0.0))).over(wc).alias("local")))
-    day_rates = checked_broadcast(fx.where(F.col("date").isNotNull()).groupBy(
-        F.col("date").alias("_rate_day")).agg(F.first("usdnok").alias("usdnok"),
-                                             F.first("nokkrw").alias("nokkrw")))
+    # One rate row per date; a date stored twice takes its largest pair, so a
+    # recomputed task after an executor loss picks the same row.
+    day_rates = checked_broadcast(
+        fx.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("_rate_day"))
+        .agg(F.max(F.struct("usdnok", "nokkrw")).alias("_r"))
+        .select("_rate_day", "_r.usdnok", "_r.nokkrw"))
     priced = (with_rate_date(local, fx)
               .join(day_rates, F.col("rate_date") == F.col("_rate_day"), "left")
               .select("date", "local", to_nok("local", "currency", "usdnok", "nokkrw").alias("nok")))
