@@ -309,3 +309,38 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
         F.sum(F.when(F.col("nok").isNull() & (F.col("local") != 0), F.col("local")))
         .alias("unconverted_local_value"))
         .orderBy("date"))
+
+
+def currency_effect(ledger: DataFrame, fx: DataFrame, fact: DataFrame) -> DataFrame:
+    """Split each position's NOK profit into a price effect and a currency effect.
+
+    ``cost_at_latest_rate`` prices the position's trades at the latest stored
+    rate instead of each trade date's rate, over the trades that have a
+    trade-date NOK price.  Then ``currency_effect = cost_at_latest_rate -
+    purchase_sum`` is what the currency move since purchase added, and
+    ``price_effect = balance - cost_at_latest_rate`` is what the instrument's
+    own price move added at today's rate; the two sum to the profit.  When the
+    latest date holds several rate rows, the largest pair is used.  One row
+    per fact row.
+    """
+    keys = ["asset_name", "strategy_name", "strategy_details"]
+    newest = fx.where(F.col("date") == fx.agg(F.max("date")).scalar()) \
+        .agg(F.max(F.struct("usdnok", "nokkrw")).alias("_r"))
+    now_usdnok = newest.select("_r.usdnok").scalar()
+    now_nokkrw = newest.select("_r.nokkrw").scalar()
+    rates = checked_broadcast(fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw"))
+    trades = ledger.join(rates, ledger["date"] == F.col("_rate_day"), "left").select(
+        *keys, "amounts",
+        to_nok("price", "currency", "usdnok", "nokkrw").alias("_then"),
+        to_nok("price", "currency", now_usdnok, now_nokkrw).alias("_now"))
+    at_latest = (trades.where(F.col("_then").isNotNull()).groupBy(*keys)
+                 .agg(F.sum(line_cost("_now", "amounts")).alias("cost_at_latest_rate")))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & fact[k].eqNullSafe(at_latest[k])
+    joined = fact.join(at_latest, cond, "left")
+    return joined.select(
+        *(fact[k] for k in ("asset_name", "asset_id", "strategy_name", "strategy_details")),
+        "purchase_sum", "cost_at_latest_rate", "balance",
+        (F.col("balance") - F.col("cost_at_latest_rate")).alias("price_effect"),
+        (F.col("cost_at_latest_rate") - F.col("purchase_sum")).alias("currency_effect"))

@@ -163,6 +163,10 @@ def portfolio_value_history(spark: SparkSession, d: str) -> DataFrame:
                                            _t(spark, d, "fx_rates"), _t(spark, d, "instruments"))
 
 
+def currency_effect(spark: SparkSession, d: str) -> DataFrame:
+    return reports.currency_effect(_t(spark, d, "ledger"), _t(spark, d, "fx_rates"), _fact(spark, d))
+
+
 def unused_strategies(spark: SparkSession, d: str) -> DataFrame:
     strat, led = _t(spark, d, "strategies"), _t(spark, d, "ledger")
     used = led.select("strategy_name").where("strategy_name IS NOT NULL").distinct()

@@ -162,3 +162,20 @@ def test_negative_status_and_data_tests(spark, book):
     assert len(results) == 16
     assert results["balance_views_agree"] == 1
     assert results["ledger_asset_name_exists"] == 0 and results["ledger_strategy_exists"] == 0
+
+
+def test_currency_effect_splits_profit(book):
+    rows = {(r["asset_name"], r["strategy_name"]): r for r in
+            reports.currency_effect(book["ledger"], book["fx"], book["fact"]).collect()}
+    alpha = rows[("Alpha", "growth")]
+    # Trades at 10 and 11 NOK/USD, today 12: 10*10*12 - 2*20*12 = 720 at today's rate.
+    assert alpha["cost_at_latest_rate"] == pytest.approx(720.0)
+    assert alpha["currency_effect"] == pytest.approx(160.0)
+    assert alpha["price_effect"] == pytest.approx(1680.0)
+    beta = rows[("Beta", "korea")]
+    assert (beta["price_effect"], beta["currency_effect"]) == (pytest.approx(0.0), pytest.approx(50.0))
+    fund = rows[("Fund", "growth")]
+    assert (fund["price_effect"], fund["currency_effect"]) == (pytest.approx(2000.0), pytest.approx(0.0))
+    for r in rows.values():
+        if r["balance"] is not None and r["purchase_sum"] is not None:
+            assert r["price_effect"] + r["currency_effect"] == pytest.approx(r["balance"] - r["purchase_sum"])
