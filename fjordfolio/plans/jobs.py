@@ -63,14 +63,17 @@ def _load_one_export(spark: SparkSession, stored: DataFrame, export: DataFrame,
                      export_id, work_dir: str) -> tuple[DataFrame, str]:
     """Load one export into ``stored``; returns (ledger, outcome).
 
-    Changed rows are first written to a staging table, which cuts lineage and
-    lets the load decision and the merge read the same small set.
+    The export's rows are parsed once and written to a staging table, then
+    its changed rows to a second one.  Both writes cut lineage: the load
+    decision, the change detection and the merge read stored columns instead
+    of parsing the text again, and a lost executor costs a re-read.
     """
-    rows = ledger.parsed_export(ledger.export_rows(export, export_id))
-    changes = ledger.changed_rows(rows.where(F.col("parses")), stored) \
+    parsed = write_table(ledger.parsed_export(ledger.export_rows(export, export_id)),
+                         f"{work_dir}/parsed_rows")
+    changes = ledger.changed_rows(parsed.where(F.col("parses")), stored) \
         .select("export_id", "row_no", *LEDGER_CELLS)
     staged = write_table(changes, f"{work_dir}/staged_changes")
-    decision = ledger.load_blockers(rows, staged).first()
+    decision = ledger.load_blockers(parsed, staged).first()
     if decision["n_unparsable"] or decision["n_incomplete"]:
         return stored, "rejected"
     if not decision["n_changes"]:

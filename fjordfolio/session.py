@@ -6,19 +6,30 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "fjordfolio", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: str = "256m",
+                  max_partition_bytes: str = "256m") -> SparkSession:
     """Session with adaptive execution, skew-join splitting and UTC time.
 
     Dates in the ledger and rate feed are calendar days in UTC, so the session
     time zone is fixed to UTC.  On a cluster leave ``master`` unset and let
-    the launcher decide; ``shuffle_partitions`` is the starting point that
-    adaptive execution coalesces at run time.
+    the launcher decide.
+
+    Sizing: ``shuffle_partitions`` is only the starting point.  Adaptive
+    execution coalesces shuffle output toward ``advisory_partition_bytes`` and
+    splits skewed join partitions (one instrument may hold a large share of
+    all trades).  For a ledger of many terabytes start high (for example
+    ``shuffle_partitions`` of 20,000) and let coalescing shrink small stages.
+    ``max_partition_bytes`` bounds how much of a Parquet file one scan task
+    reads.
     """
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
