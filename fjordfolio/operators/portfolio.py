@@ -255,10 +255,17 @@ def status_by_asset_group(by_instrument: DataFrame) -> DataFrame:
 def balance_consistency(by_instrument: DataFrame, by_group: DataFrame,
                         by_strategy: DataFrame) -> DataFrame:
     """One row 'Sum mismatch between balance views' when the instrument total
-    differs from the group or strategy total by 0.01 or more; else no rows."""
-    a = by_instrument.agg(F.sum("balance").alias("a"))
-    g = by_group.agg(F.sum("balance")).scalar()
-    s = by_strategy.agg(F.sum("balance")).scalar()
-    mismatch = (F.abs(F.col("a") - g) >= 0.01) | (F.abs(F.col("a") - s) >= 0.01)
-    return a.where(F.coalesce(mismatch, F.lit(False))) \
+    differs from the group or strategy total by 0.01 or more; else no rows.
+
+    The three views' balances are tagged, unioned and summed per tag in one
+    global aggregation, so the three totals come from a single plan in which
+    Spark reuses the shared fact computation; a NULL total fails nothing.
+    """
+    tagged = (by_instrument.select(F.lit("a").alias("_view"), "balance")
+              .unionByName(by_group.select(F.lit("g").alias("_view"), "balance"))
+              .unionByName(by_strategy.select(F.lit("s").alias("_view"), "balance")))
+    totals = tagged.agg(*(F.sum(F.when(F.col("_view") == v, F.col("balance"))).alias(v)
+                          for v in ("a", "g", "s")))
+    mismatch = (F.abs(F.col("a") - F.col("g")) >= 0.01) | (F.abs(F.col("a") - F.col("s")) >= 0.01)
+    return totals.where(F.coalesce(mismatch, F.lit(False))) \
         .select(F.lit(BALANCE_MISMATCH).alias("error_message"))
