@@ -56,15 +56,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
     try:

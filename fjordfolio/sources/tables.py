@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     a scan that is already wide (the normal case for large tables) is
     returned unchanged, with no shuffle added.
     """
-    width = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < width:
-        return df.repartition(width)
-    return df
+    try:
+        width = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < width
+    except (AttributeError, NotImplementedError, PySparkException):
+        # Remote sessions expose no partition counts; leave the plan to Spark.
+        return df
+    return df.repartition(width) if narrow else df
 
 
 def read_sheet_csv(spark: SparkSession, path: str, export_id: int,
