@@ -1,10 +1,11 @@
-"""Where jobs write: published tables, appended tables, views and checkpoints.
+"""Where jobs write: published tables, appended tables, views and stream state.
 
 Every output folder comes from the session (``spark.sql.warehouse.dir`` for
-tables, ``spark.checkpoint.dir`` for lineage cuts and stream state), so on a
-cluster they are the shared folders the cluster names, never a machine-local
-temporary folder.  A job never overwrites a folder it is reading: each
-publication of a table goes to a fresh run folder.
+tables, ``spark.checkpoint.dir`` for stream checkpoints), so on a cluster
+they are the shared folders the cluster names, never a machine-local
+temporary folder.  A job never overwrites a folder it is reading: multi-step
+jobs give each step its own folder, and writing a step and reading it back is
+what cuts lineage.
 """
 
 from __future__ import annotations
