@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjordfolio import __version__
 from fjordfolio.operators import checks, fx, ledger, portfolio
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
@@ -28,8 +29,13 @@ def _sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 
 def folder_key(path: str) -> str:
-    """Short stable key naming the state folder of a job over ``path``."""
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
+    """Short stable key naming the state folder of a job over ``path``.
+
+    The library version is part of the key, so progress logs and stream
+    checkpoints written by an older release are never resumed by a newer one
+    whose rules may differ.
+    """
+    return hashlib.sha1(f"{__version__}|{path}".encode("utf-8")).hexdigest()[:12]
 
 
 # ---------------------------------------------------------------- nightly report build
