@@ -114,7 +114,7 @@ def parse_rate_feed(feed: DataFrame) -> DataFrame:
     """
     days = with_days(feed).select("doc_id", F.posexplode("days").alias("day_pos", "day"))
     return (days.select("doc_id", F.col("day_pos").cast("int").alias("day_pos"),
-                        F.to_date(F.col("day.time")).alias("date"),
+                        F.try_to_date(F.col("day.time")).alias("date"),
                         F.posexplode("day.quotes").alias("quote_pos", "quote"))
             .select("doc_id", "day_pos", "date", F.col("quote_pos").cast("int").alias("quote_pos"),
                     F.col("quote.currency").alias("currency"), F.col("quote.rate").alias("rate")))
@@ -137,7 +137,7 @@ def cross_rates(feed: DataFrame) -> DataFrame:
     usdnok, nokkrw = day_cross_rates(F.col("day"))
     return (days.where(is_complete(F.col("day")))
             .select("doc_id", F.col("day_pos").cast("int").alias("day_pos"),
-                    F.to_date(F.col("day.time")).alias("date"),
+                    F.try_to_date(F.col("day.time")).alias("date"),
                     usdnok.alias("usdnok"), nokkrw.alias("nokkrw")))
 
 
@@ -170,7 +170,7 @@ def first_complete_day(feed: DataFrame) -> DataFrame:
 def rate_document_summary(feed: DataFrame) -> DataFrame:
     """Per document: day elements, untimed days, complete days, date range, quotes."""
     docs = with_days(feed)
-    dates = F.transform("days", lambda d: F.to_date(d["time"]))
+    dates = F.transform("days", lambda d: F.try_to_date(d["time"]))
     return docs.select(
         "doc_id", "kind", "fetched_at",
         F.size("all_days").cast("bigint").alias("n_days"),

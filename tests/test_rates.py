@@ -235,3 +235,16 @@ def test_refresh_and_history_follow_the_rules(spark, data_root):
     loaded = jobs.load_rate_history(spark, d, table_dir=table)
     assert diff_rows([tuple(norm(v) for v in r) for r in loaded.collect()],
                      [tuple(norm(v) for v in r) for r in stored + hist]) is None
+
+
+def test_impossible_day_does_not_stop_the_job(spark):
+    # A made-up document whose second day carries an impossible date.
+    body = ("<Envelope><Cube><Cube time='2025-01-02'><Cube currency='USD' rate='1'/>"
+            "<Cube currency='NOK' rate='10'/><Cube currency='KRW' rate='1000'/></Cube>"
+            "<Cube time='2025-13-40'><Cube currency='USD' rate='2'/></Cube></Cube></Envelope>")
+    feed = spark.createDataFrame([(9, dt.datetime(2025, 1, 2, 16), "90d", body)], RATE_FEED)
+    quotes = fx.parse_rate_feed(feed).orderBy("day_pos", "quote_pos").collect()
+    assert [(q["day_pos"], q["date"]) for q in quotes][-1] == (1, None)
+    s = fx.rate_document_summary(feed).first()
+    assert (s["n_days"], s["n_complete"], str(s["last_date"])) == (2, 1, "2025-01-02")
+    assert fx.first_complete_day(feed).first()["date"] == dt.date(2025, 1, 2)
