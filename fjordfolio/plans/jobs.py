@@ -65,17 +65,13 @@ def build_portfolio_reports(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- ledger loads
 
-def _load_one_export(spark: SparkSession, stored: DataFrame, export: DataFrame,
-                     export_id, work_dir: str) -> tuple[DataFrame, str]:
-    """Load one export into ``stored``; returns (ledger, outcome).
-
-    The export's rows are parsed once and written to a staging table, then
-    its changed rows to a second one.  Both writes cut lineage: the load
-    decision, the change detection and the merge read stored columns instead
-    of parsing the text again, and a lost executor costs a re-read.
+def _load_parsed(stored: DataFrame, parsed: DataFrame, work_dir: str) -> tuple[DataFrame, str]:
+    """Load one export's parsed rows into ``stored``; returns (ledger, outcome).
+
+    The changed rows are written to a staging table first; the load decision
+    and the merge both read it, and the write cuts lineage so a lost
+    executor costs a re-read.
     """
-    parsed = write_table(ledger.parsed_export(ledger.export_rows(export, export_id)),
-                         f"{work_dir}/parsed_rows")
     changes = ledger.changed_rows(parsed.where(F.col("parses")), stored) \
         .select("export_id", "row_no", *LEDGER_CELLS)
     staged = write_table(changes, f"{work_dir}/staged_changes")
@@ -92,21 +88,26 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
                          out_dir: str | None = None) -> DataFrame:
     """Load one sheet export (default the latest) into the stored ledger.
 
-    The export is read with its all-text schema.  When any row cannot load,
-    or a change lacks a currency or strategy, the stored ledger is returned
-    untouched; when nothing changed, nothing is written.
+    The export is read with its all-text schema and parsed once into a
+    staging table.  When any row cannot load, or a change lacks a currency
+    or strategy, the stored ledger is returned untouched; when nothing
+    changed, no ledger is written.
     """
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
     work = out_dir or new_run_dir(spark, "ingest_ledger_export")
-    new_ledger, _ = _load_one_export(spark, stored, export, export_id, work)
+    parsed = write_table(ledger.parsed_export(ledger.export_rows(export, export_id)),
+                         f"{work}/parsed_rows")
+    new_ledger, _ = _load_parsed(stored, parsed, work)
     return new_ledger
 
 
 def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every export to the stored ledger in export time order, resumably.
 
-    Each step writes its ledger to its own folder and then appends one row to
-    a progress log.  A restarted job reads the log, continues from the last
+    The exports still to apply are parsed once into a staging table with
+    one folder per export, so each step reads only its own export's folder.  Each step
+    writes its ledger to its own folder and then appends one row to a
+    progress log.  A restarted job reads the log, continues after the last
     finished step and redoes at most the step that was cut off.  The loop is
     over exports (a short list of ids), never over data rows.
     """
@@ -118,6 +119,15 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
     done: dict[int, str] = {}
     if table_exists(spark, progress):
         done = {r["export_id"]: r["ledger_path"] for r in spark.read.parquet(progress).collect()}
+    todo = [e for e in order if e not in done]
+    parsed_all = None
+    if todo:
+        # One parse pass over the exports still to apply, into a folder of this
+        # run's own, one sub-folder per export.
+        run = new_run_dir(spark, "parsed").rsplit("/", 1)[-1]
+        parsed_all = write_table(
+            ledger.parsed_export(export.where(F.col("export_id").isin(todo))),
+            f"{state}/parsed/{run}", partition_by=["export_id"])
     ledger_path = ""  # empty: the stored ledger itself
     current = stored
     for export_id in order:
@@ -127,7 +137,8 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
         if ledger_path:
             current = spark.read.schema(SCHEMAS["ledger"]).parquet(ledger_path)
         step_dir = f"{state}/export-{export_id}"
-        current, outcome = _load_one_export(spark, current, export, export_id, step_dir)
+        rows = parsed_all.where(F.col("export_id") == F.lit(export_id))
+        current, outcome = _load_parsed(current, rows, step_dir)
         if outcome == "merged":
             ledger_path = f"{step_dir}/ledger"
         append_rows(spark.createDataFrame([(export_id, outcome, ledger_path)],

@@ -35,14 +35,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (replacing it) and read it back.
 
     Reading the written files back cuts the lineage, so later steps start
     from stored data rather than recomputing the plan, and a lost executor
-    only costs the re-read of files.
+    only costs the re-read of files.  With ``partition_by`` the table is
+    laid out in one folder per value, so filters on those columns read only
+    the matching folders.
     """
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
