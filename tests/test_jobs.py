@@ -73,3 +73,21 @@ def test_rate_refresh_is_idempotent_and_history_appends(spark, data_root):
     first = jobs.load_rate_history(spark, d, table_dir=table).count()
     again = jobs.load_rate_history(spark, d, table_dir=table).count()
     assert first > stored and again - first == first - stored
+
+
+def test_apply_all_exports_redoes_only_unfinished_steps(spark, data_root):
+    d = str(data_root / "sf0.001")
+    full_state = tempfile.mkdtemp(prefix="apply-full-")
+    full = jobs.apply_all_exports(spark, d, state_dir=full_state)
+    log = spark.read.parquet(f"{full_state}/_progress").orderBy("export_id").collect()
+    assert len(log) >= 2
+    # A stop right after the first step: its progress row is all that was logged.
+    cut_state = tempfile.mkdtemp(prefix="apply-stopped-")
+    first = log[0]
+    spark.createDataFrame([(first["export_id"], first["outcome"], first["ledger_path"])],
+                          "export_id bigint, outcome string, ledger_path string") \
+        .write.parquet(f"{cut_state}/_progress")
+    resumed = jobs.apply_all_exports(spark, d, state_dir=cut_state)
+    assert diff_frames(resumed.toPandas(), full.toPandas()) is None
+    redone = {r["export_id"] for r in spark.read.parquet(f"{cut_state}/_progress").collect()}
+    assert redone == {r["export_id"] for r in log}
