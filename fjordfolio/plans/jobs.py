@@ -68,18 +68,19 @@ def build_portfolio_reports(spark: SparkSession, data_dir: str,
 def _load_parsed(stored: DataFrame, parsed: DataFrame, work_dir: str) -> tuple[DataFrame, str]:
     """Load one export's parsed rows into ``stored``; returns (ledger, outcome).
 
-    The changed rows are written to a staging table first; the load decision
-    and the merge both read it, and the write cuts lineage so a lost
-    executor costs a re-read.
+    The load decision comes first, from one-row counts, so a rejected or
+    unchanged export writes nothing.  Otherwise the changed rows are written
+    to a staging table, which the merge reads; the write cuts lineage so a
+    lost executor costs a re-read.
     """
     changes = ledger.changed_rows(parsed.where(F.col("parses")), stored) \
         .select("export_id", "row_no", *LEDGER_CELLS)
-    staged = write_table(changes, f"{work_dir}/staged_changes")
-    decision = ledger.load_blockers(parsed, staged).first()
+    decision = ledger.load_blockers(parsed, changes).first()
     if decision["n_unparsable"] or decision["n_incomplete"]:
         return stored, "rejected"
     if not decision["n_changes"]:
         return stored, "unchanged"
+    staged = write_table(changes, f"{work_dir}/staged_changes")
     merged = ledger.merge_ledger(stored, staged)
     return write_table(merged, f"{work_dir}/ledger"), "merged"
 
@@ -88,15 +89,13 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
                          out_dir: str | None = None) -> DataFrame:
     """Load one sheet export (default the latest) into the stored ledger.
 
-    The export is read with its all-text schema and parsed once into a
-    staging table.  When any row cannot load, or a change lacks a currency
-    or strategy, the stored ledger is returned untouched; when nothing
-    changed, no ledger is written.
+    The export is read with its all-text schema.  When any row cannot load,
+    or a change lacks a currency or strategy, the stored ledger is returned
+    untouched; when nothing changed, nothing is written.
     """
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
     work = out_dir or new_run_dir(spark, "ingest_ledger_export")
-    parsed = write_table(ledger.parsed_export(ledger.export_rows(export, export_id)),
-                         f"{work}/parsed_rows")
+    parsed = ledger.parsed_export(ledger.export_rows(export, export_id))
     new_ledger, _ = _load_parsed(stored, parsed, work)
     return new_ledger
 

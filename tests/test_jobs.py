@@ -91,3 +91,24 @@ def test_apply_all_exports_redoes_only_unfinished_steps(spark, data_root):
     assert diff_frames(resumed.toPandas(), full.toPandas()) is None
     redone = {r["export_id"] for r in spark.read.parquet(f"{cut_state}/_progress").collect()}
     assert redone == {r["export_id"] for r in log}
+
+
+def test_unchanged_export_writes_nothing(spark, data_root):
+    d = str(data_root / "sf0.001")
+    first = tempfile.mkdtemp(prefix="ingest-first-")
+    loaded = jobs.ingest_ledger_export(spark, d, out_dir=first)
+    work = Path(tempfile.mkdtemp(prefix="ingest-unchanged-"))
+    # The stored ledger already holds every row of the export, version for version.
+    export = read_table(spark, d, "ledger_export")
+    from fjordfolio.functions import clean_cell
+    from fjordfolio.operators import ledger as L
+    # Rows with a blank name never match a stored row, so they are left out here.
+    latest = export.where((export.export_id == export.agg({"export_id": "max"}).collect()[0][0])
+                          & clean_cell("asset_name").isNotNull())
+    L.parsed_export(latest).where("parses").select(*loaded.columns).write.parquet(
+        str(work / "ledger.parquet"))
+    latest.write.parquet(str(work / "ledger_export.parquet"))
+    out = work / "out"
+    again = jobs.ingest_ledger_export(spark, str(work), out_dir=str(out))
+    assert again.count() == spark.read.parquet(str(work / "ledger.parquet")).count()
+    assert not out.exists()
