@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fjordfolio.llm import decontamination, packing, token_files
+from fjordfolio.llm import decontamination, packing, repeats, token_files
 from fjordfolio.llm.storage import shared_folder
 
 
@@ -27,3 +27,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_folder(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of earlier documents go."""
+    return repeats.repeats_report(table(spark, folder, "documents"), size=13)
