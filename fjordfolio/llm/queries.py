@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fjordfolio.llm import decontamination, packing, repeats, token_files
+from fjordfolio.llm import decontamination, near_duplicates, packing, repeats, token_files
 from fjordfolio.llm.storage import shared_folder
 
 
@@ -32,3 +32,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of earlier documents go."""
     return repeats.repeats_report(table(spark, folder, "documents"), size=13)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, at a five-word shingle similarity of 0.8."""
+    return near_duplicates.duplicate_classes(table(spark, folder, "documents"), size=5, least=0.8)
