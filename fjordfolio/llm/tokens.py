@@ -1,9 +1,9 @@
 """Token ids of whole texts, each distinct word encoded once.
 
 The tokenizers this serves drop white space and never join characters across
-it, so a text's ids are the ids of its white-space-separated words in order.
-Corpora repeat their words; a table of words seen lately saves most of the
-byte-pair merging.
+it, nor an ASCII letter with an ASCII sign or digit. So a text's ids are the ids
+of its words and signs in order. Corpora repeat their words; a table of words
+seen lately saves most of the byte-pair merging.
 """
 
 from __future__ import annotations
@@ -45,8 +45,15 @@ class WordEncoder:
 
     def __init__(self, content: str) -> None:
         self._tokenizer = Tokenizer.from_str(content)
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        alone = [self._ids_of(part) for part in ("plain", ",", "words", ":(", "x")]
+        if self._ids_of(" plain,\n words:(x ") != sum(alone, []):
+            raise ValueError("this tokenizer's ids depend on more than single words")
         self._forget()
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._word = np.zeros(SLOTS, np.uint64)
         self._begin = np.zeros(SLOTS, np.int32)
@@ -56,7 +63,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids begin (one entry more than texts)."""
-        words = w.split(texts, w.SPACED_WORDS)
+        data = w.text_bytes(texts)[0].tobytes()
+        # A special token's name is one token only if it stays whole.
+        words = w.split(texts, w.SPACED_WORDS if any(name in data for name in self._special) else w.WORD_PARTS)
         if self._used > KEPT_IDS:
             self._forget()
         slot = (words.hash & np.uint64(SLOTS - 1)).astype(np.int64)
@@ -65,7 +74,7 @@ class WordEncoder:
         if len(new):
             _, one, which = np.unique(words.hash[new], return_index=True, return_inverse=True)
             one = new[one]
-            new_begin, new_length = self._learn(words, one)
+            new_begin, new_length = self._learn(data, words, one)
             begin[new], length[new] = new_begin[which], new_length[which]
             self._word[slot[one]] = words.hash[one]
             self._begin[slot[one]], self._length[slot[one]] = new_begin, new_length
@@ -75,11 +84,9 @@ class WordEncoder:
         source += np.arange(len(source))
         return self._ids[source], before[words.first]
 
-    def _learn(self, words: w.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = words.data.tobytes()
-        encode = self._tokenizer.encode
+    def _learn(self, data: bytes, words: w.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids = [
-            encode(data[a:b].decode("utf-8"), add_special_tokens=False).ids
+            self._ids_of(data[a:b].decode())
             for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)
         ]
         length = np.fromiter(map(len, ids), np.int32, len(ids))

@@ -41,14 +41,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordRule:
-    """Which bytes make up words, and how each byte counts in a word's hash."""
+    """Which bytes make up words, and how each byte counts in a word's hash.
+
+    Where `kind` is given, a word also ends between a byte of kind 1 and one of kind 2.
+    """
 
     is_word: np.ndarray
     value: np.ndarray
+    kind: np.ndarray | None = None
 
 
-def _rule(is_word: np.ndarray, lower: bool) -> WordRule:
-    return WordRule(is_word, _byte_values(lower))
+def _rule(is_word: np.ndarray, lower: bool, kind: np.ndarray | None = None) -> WordRule:
+    return WordRule(is_word, _byte_values(lower), kind)
 
 
 _codes = np.arange(256)
@@ -58,8 +62,16 @@ _letter = ((_codes | 0x20) >= 0x61) & ((_codes | 0x20) <= 0x7A) & (_codes < 0x80
 #: Letters, digits and everything beyond ASCII; A-Z count as a-z.
 FOLDED_WORDS = _rule(_digit | _letter | (_codes >= 0x80), lower=True)
 
+_space = (_codes == 0x20) | ((_codes >= 0x09) & (_codes <= 0x0D))
+
 #: Everything between ASCII white space, unchanged.
-SPACED_WORDS = _rule(~((_codes == 0x20) | ((_codes >= 0x09) & (_codes <= 0x0D))), lower=False)
+SPACED_WORDS = _rule(~_space, lower=False)
+
+#: As before, but ASCII letters are apart from ASCII digits and signs. An apostrophe, or
+#: anything beyond ASCII, stays with what it touches.
+WORD_PARTS = _rule(
+    ~_space, lower=False, kind=np.where(_letter, 1, np.where((_codes >= 0x80) | (_codes == ord("'")), 0, 2)).astype(np.uint8)
+)
 
 
 @dataclass(frozen=True)
@@ -105,11 +117,15 @@ def split(texts: pa.Array, rule: WordRule) -> Words:
     before[1:] = inside[:-1]
     filled = offsets[:-1][np.diff(offsets) > 0]
     before[filled] = False
-    start = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(data), bool)
-    after[:-1] = inside[1:]
-    after[filled[1:] - 1] = False
-    end = np.flatnonzero(inside & ~after) + 1
+    if rule.kind is not None and len(data):
+        kind = rule.kind[data]
+        before[1:] &= kind[1:] * kind[:-1] != 2
+    begins = inside & ~before
+    start = np.flatnonzero(begins)
+    # A word ends where a byte that isn't in a word follows, or another word begins.
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    end = np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
     return Words(data, first, start, end, _word_hashes(data[inside], end - start, rule))
 
