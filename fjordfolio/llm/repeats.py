@@ -65,28 +65,44 @@ def repeated_windows(documents: DataFrame, *, size: int = 13, bucket_words: int
                 ends = np.flatnonzero(np.diff(bucket[order], append=np.uint64(buckets))) + 1
                 begins = np.concatenate([[0], ends[:-1]])
                 hashes, docs, known = hashes[order], docs[order].astype(np.int64), known[order]
-                cut = lambda values: pa.array(
-                    [values[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()
-                )
+                spans = list(zip(begins.tolist(), ends.tolist(), strict=True))
+                cut = lambda values: pa.array([values[a:b].tobytes() for a, b in spans], pa.binary())
                 yield pa.record_batch(
                     {
                         "bucket": pa.array(bucket[order][begins].astype(np.int64)),
-                        "hashes": cut(hashes), "docs": cut(docs), "known": cut(known),
+                        "hashes": cut(hashes), "known": cut(known),
+                        "docs": pa.array([_steps(docs[a:b]) for a, b in spans], pa.binary()),
                     }
                 )
 
     def later(table: pa.Table) -> pa.Table:
         whole = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        hashes, docs, known = whole("hashes", np.uint64), whole("docs", np.int64), whole("known", bool)
+        hashes, known = whole("hashes", np.uint64), whole("known", bool)
+        lengths = [len(x) // 8 for x in table.column("hashes").to_pylist()]
+        docs = np.concatenate([_from_steps(*x) for x in zip(table.column("docs").to_pylist(), lengths, strict=True)])
         repeats = known.copy()
         open_ = np.flatnonzero(~known)
         repeats[open_] = docs[open_] > _earliest(hashes[open_], docs[open_])
         return pa.table({"doc_id": docs[repeats], "window": hashes[repeats].view(np.int64)})
 
-    found = documents.mapInArrow(blocks, "bucket long, hashes binary, docs binary, known binary")
+    found = documents.mapInArrow(blocks, "bucket long, hashes binary, known binary, docs binary")
     return found.groupBy("bucket").applyInArrow(later, "doc_id long, window long")
 
 
+def _steps(docs: np.ndarray) -> bytes:
+    """Ascending doc_ids as the first one and the steps between them, in as few bytes as the largest step takes."""
+    steps = np.diff(docs)
+    kind = np.min_scalar_type(int(steps.max(initial=0)))
+    return docs[:1].tobytes() + steps.astype(kind).tobytes()
+
+
+def _from_steps(data: bytes, count: int) -> np.ndarray:
+    docs = np.frombuffer(data, np.int64, 1).repeat(count)
+    if count > 1:
+        docs[1:] += np.cumsum(np.frombuffer(data, f"u{(len(data) - 8) // (count - 1)}", offset=8).astype(np.int64))
+    return docs
+
+
 def _earliest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each window the smallest doc_id among the windows with its hash."""
     if not len(hashes):
