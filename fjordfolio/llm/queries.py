@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fjordfolio.llm import decontamination, near_duplicates, packing, repeats, token_files
+from fjordfolio.llm import (
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    pages,
+    repeats,
+    token_files,
+    toxicity,
+    vectors,
+)
 from fjordfolio.llm.storage import shared_folder
 
 
@@ -37,3 +49,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, at a five-word shingle similarity of 0.8."""
     return near_duplicates.duplicate_classes(table(spark, folder, "documents"), size=5, least=0.8)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return licenses.license_scan(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, with a held-out fifth to judge the predictions by."""
+    return language.languages(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by inner product, among all."""
+    return vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return pages.page_texts(table(spark, folder, "pages"))
