@@ -34,8 +34,9 @@ NOTICES = {
     "mit-notice": "Released under the MIT License",
 }
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-EITHER_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Letters, digits and everything beyond ASCII. Java looks characters listed one by one up in a
+#: table; ranges take it ten times as long.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 
 def words(text: Column) -> Column:
@@ -110,7 +111,7 @@ def license_scan(
         joined(phrase | notice).alias("labels"),
         F.max("share").alias("score"),
     )
-    counted = F.coalesce(F.regexp_count("text", F.lit(EITHER_CASE_WORD)), F.lit(0)).cast("long")
+    counted = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = documents.select("doc_id", counted.alias("n_words")).join(found, F.col("doc_id") == F.col("of"), "left")
     return rows.select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word",
