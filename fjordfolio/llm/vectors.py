@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RESOLUTIONS = (1, 4, 16)
+RESOLUTIONS = (1, 8, 32)
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -32,8 +32,9 @@ def best_pairs(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, vector row and inner product of all pairs that may be among a query's `k` best."""
-    exact = lambda q, v: np.einsum("ij,ij->i", queries[q], vectors[v])
     as_floats, floats = queries.astype(float), vectors.astype(float)
+    if np.abs(as_floats).max(initial=0) * np.abs(floats).max(initial=0) * max(1, vectors.shape[1]) < 2**53:
+        queries, vectors = as_floats, floats  # exact in floats, too, and faster
     alive = query_ids[:, None] != ids[None, :]
     if len(ids) > k + 1:
         for segments in RESOLUTIONS:
@@ -44,15 +45,17 @@ def best_pairs(
             bound[~alive] = -np.inf
             likely = np.argpartition(-bound, k - 1, axis=1)[:, :k]
             row = np.repeat(np.arange(len(queries)), k)
-            scores = exact(row, likely.ravel()).reshape(-1, k).astype(float)
+            scores = np.einsum("ij,ij->i", queries[row], vectors[likely.ravel()]).reshape(-1, k).astype(float)
             # A pair that is out already says nothing about what is needed to be among the best.
             scores[~np.take_along_axis(alive, likely, axis=1)] = -np.inf
             alive &= bound >= scores.min(axis=1, keepdims=True)
+    left = np.flatnonzero(alive.any(axis=0))
+    scores, alive = queries @ vectors[left].T, alive[:, left]
+    if len(left) > k:
+        least = np.partition(np.where(alive, scores, np.iinfo(np.int64).min), -k, axis=1)[:, -k]
+        alive &= scores >= least[:, None]
     query, vector = np.nonzero(alive)
-    score = np.concatenate(
-        [exact(query[at : at + 200_000], vector[at : at + 200_000]) for at in range(0, len(query), 200_000)]
-        or [np.zeros(0, np.int64)]
-    )
+    score, vector = scores[query, vector].astype(np.int64), left[vector]
     order = np.lexsort((ids[vector], -score, query))
     query, vector, score = query[order], vector[order], score[order]
     rank = np.arange(len(query)) - np.searchsorted(query, query)
