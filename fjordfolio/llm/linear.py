@@ -83,16 +83,16 @@ class Sample:
 
     @classmethod
     def of(cls, found: list[tuple[np.ndarray, np.ndarray]], width: int) -> Sample:
-        row = np.repeat(np.arange(len(found)), [len(f) for f, _ in found])
+        row = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f, _ in found])
         feature = np.concatenate([f for f, _ in found])
         value = np.concatenate([v for _, v in found])
         squares = np.bincount(feature, value**2, width) / len(found)
         # Features of few texts keep a small scale, or single texts would decide.
         scale = 1 / np.sqrt(squares + squares.sum() / 2000 + 1e-12)
-        return cls(row, feature, value * scale[feature], scale, len(found))
+        return cls(row, feature, value * scale[feature].astype(np.float32), scale, len(found))
 
     def take(self, rows: np.ndarray) -> Sample:
-        place = np.full(self.count, -1)
+        place = np.full(self.count, -1, np.int32)
         place[rows] = np.arange(len(rows))
         on = place[self.row] >= 0
         return Sample(place[self.row[on]], self.feature[on], self.value[on], self.scale, len(rows))
@@ -160,5 +160,6 @@ def sampled(rows: DataFrame, features: Features, label: str) -> tuple[list[str |
                 )
 
     table = rows.select("text", label).mapInArrow(found, "label string, which binary, rate binary").collect()
-    pairs = [(np.frombuffer(bytes(r.which), "<i4"), np.frombuffer(bytes(r.rate), "<f4").astype(float)) for r in table]
-    return [r.label for r in table], Sample.of(pairs or [(np.zeros(1, np.int32), np.zeros(1))], 1 << features.bits)
+    pairs = [(np.frombuffer(bytes(r.which), "<i4"), np.frombuffer(bytes(r.rate), "<f4")) for r in table]
+    nothing = [(np.zeros(1, np.int32), np.zeros(1, np.float32))]
+    return [r.label for r in table], Sample.of(pairs or nothing, 1 << features.bits)

@@ -54,7 +54,7 @@ def toxicity(
     labels: DataFrame,
     *,
     categories: dict[str, str] = CATEGORIES,
-    sample_documents: int = 6000,
+    sample_documents: int = 4000,
     least: float = 0.5,
 ) -> DataFrame:
     """The probability of each category for every whole text of `documents` (doc_id, text).
