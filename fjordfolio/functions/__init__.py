@@ -1,15 +1,14 @@
 """Column-level building blocks: text cleaning, strict parsing, money rules."""
 
-from fjordfolio.functions.joins import checked_broadcast
 from fjordfolio.functions.money import (KRW, LUMP, NOK, USD, is_lump, line_cost,
-                                        return_pct, share_pct, to_nok)
+                                        share_pct, to_nok)
 from fjordfolio.functions.parse import (cents_key, is_bad_integer, parse_decimal,
                                         parse_integer, parse_sheet_date, parse_units, utc_date)
 from fjordfolio.functions.text import clean_cell, strip_unicode
 
 __all__ = [
-    "KRW", "LUMP", "NOK", "USD", "cents_key", "checked_broadcast", "clean_cell",
+    "KRW", "LUMP", "NOK", "USD", "cents_key", "clean_cell",
     "is_bad_integer", "is_lump", "line_cost", "parse_decimal", "parse_integer",
-    "parse_sheet_date", "parse_units", "return_pct", "share_pct", "strip_unicode",
+    "parse_sheet_date", "parse_units", "share_pct", "strip_unicode",
     "to_nok", "utc_date",
 ]

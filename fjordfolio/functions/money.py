@@ -41,12 +41,6 @@ def line_cost(price: Column | str, units: Column | str) -> Column:
     return F.when(is_lump(units), _col(price)).otherwise(_col(price) * _col(units))
 
 
-def return_pct(balance: Column | str, cost: Column | str) -> Column:
-    """Percent return ``(balance - cost) / cost * 100``; NULL on a zero cost."""
-    b, c = _col(balance), _col(cost)
-    return F.try_divide(b - c, c) * F.lit(100.0)
-
-
 def share_pct(part: Column | str, total: Column | str) -> Column:
     """``part / total * 100``; NULL when either is NULL or the total is 0."""
     return F.try_divide(_col(part), _col(total)) * F.lit(100.0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjordfolio.functions import checked_broadcast, utc_date
+from fjordfolio.functions import utc_date
 from fjordfolio.sources.rate_feed import (complete_day_rates, day_cross_rates, is_complete,
                                           with_days)
 
@@ -95,7 +95,7 @@ def with_rate_date(df: DataFrame, fx: DataFrame, date_col: str = "date") -> Data
     side is joined on plain date equality without being shuffled.  Days after
     the last stored date take that date; days before the first take NULL.
     """
-    mapping = checked_broadcast(rate_date_map(fx).withColumnRenamed("date", "_asof_day"))
+    mapping = rate_date_map(fx).withColumnRenamed("date", "_asof_day")
     last_stored = fx.agg(F.max("date")).scalar()
     joined = df.join(mapping, F.col(date_col) == F.col("_asof_day"), "left")
     rate_date = F.coalesce(F.col("rate_date"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjordfolio.functions import LUMP, checked_broadcast, is_lump, line_cost, to_nok
+from fjordfolio.functions import LUMP, is_lump, line_cost, to_nok
 from fjordfolio.operators.checks import BALANCE_MISMATCH
 from fjordfolio.operators.fx import latest_fx, with_rate_date
 
@@ -61,7 +61,7 @@ def transactions_in_nok(ledger: DataFrame, fx: DataFrame) -> DataFrame:
     gives one row with no rate).  The rate table is broadcast after a size
     check, so the ledger is never shuffled for this join.
     """
-    rates = checked_broadcast(fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw"))
+    rates = fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw")
     joined = ledger.join(rates, ledger["date"] == F.col("_rate_day"), "left")
     return _converted_trades(joined)
 
@@ -74,7 +74,7 @@ def transactions_in_nok_asof(ledger: DataFrame, fx: DataFrame) -> DataFrame:
     ``rate_date`` with a checked broadcast; no range join, no ledger shuffle.
     """
     dated = with_rate_date(ledger, fx)
-    rates = checked_broadcast(fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw"))
+    rates = fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw")
     joined = dated.join(rates, F.col("rate_date") == F.col("_rate_day"), "left")
     return _converted_trades(joined, extra=("rate_date",))
 
@@ -87,8 +87,7 @@ def instruments_in_nok(instruments: DataFrame, fx: DataFrame) -> DataFrame:
     they are broadcast after a size check.
     """
     newest = fx.agg(F.max("date")).scalar()
-    latest = checked_broadcast(latest_fx(fx).select(F.col("date").alias("_rate_day"),
-                                                    "usdnok", "nokkrw"))
+    latest = latest_fx(fx).select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw")
     joined = (instruments.withColumn("_latest_day", newest)
               .join(latest, F.col("_latest_day") == F.col("_rate_day"), "left"))
     return joined.select("asset_name", "asset_id", *CLASSIFICATION,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjordfolio.functions import checked_broadcast, is_lump, line_cost, share_pct, to_nok
+from fjordfolio.functions import is_lump, line_cost, share_pct, to_nok
 from fjordfolio.operators.fx import with_rate_date
 
 FACT_COLUMNS = ("asset_name", "asset_id", "strategy_name", "strategy_details",
@@ -207,28 +207,15 @@ def approx_trade_price_quantiles(trades_nok: DataFrame, accuracy: int = 10000) -
             .select("asset_name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 
 
-def approx_distinct_instruments_by_strategy(ledger: DataFrame, rsd: float = 0.01,
-                                            exact_below: int = 1000) -> DataFrame:
+def approx_distinct_instruments_by_strategy(ledger: DataFrame) -> DataFrame:
     """Approximate distinct instruments and exact trade count per strategy.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``) estimates every group.
-    Groups the sketch puts below ``exact_below`` are recounted exactly: only
-    their rows are read again and reduced to distinct (strategy, name) pairs,
-    work bounded by those small groups.  Large groups keep the estimate.
+    One HyperLogLog sketch per strategy, merged across tasks. Strategies with up
+    to a few hundred instruments are counted exactly by it.
     """
-    est = ledger.groupBy("strategy_name").agg(
-        F.approx_count_distinct("asset_name", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("n_trades"))
-    small = est.where(F.col("_est") < exact_below).select("strategy_name")
-    exact = (ledger.where(F.col("asset_name").isNotNull())
-             .join(small, ledger["strategy_name"].eqNullSafe(small["strategy_name"]), "left_semi")
-             .select("strategy_name", "asset_name").distinct()
-             .groupBy("strategy_name").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, est["strategy_name"].eqNullSafe(exact["strategy_name"]), "left")
-    n = F.when(est["_est"] < exact_below, F.coalesce(exact["_exact"], F.lit(0))) \
-        .otherwise(est["_est"])
-    return joined.select(est["strategy_name"], n.cast("bigint").alias("n_instruments"),
-                         "n_trades")
+    names = F.hll_sketch_estimate(F.hll_sketch_agg("asset_name", F.lit(14)))
+    return ledger.groupBy("strategy_name").agg(F.coalesce(names, F.lit(0)).alias("n_instruments"),
+                                               F.count(F.lit(1)).alias("n_trades"))
 
 
 def unconvertible_trades(ledger: DataFrame, fx: DataFrame) -> DataFrame:
@@ -241,7 +228,7 @@ def unconvertible_trades(ledger: DataFrame, fx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("nokkrw").isNotNull() & (F.col("nokkrw") != 0)).alias("_krw_ok"),
         F.count_if(F.col("usdnok").isNotNull()).alias("_usd_ok"))
-    joined = ledger.join(checked_broadcast(per_day), ledger["date"] == F.col("_day"), "left")
+    joined = ledger.join(per_day, ledger["date"] == F.col("_day"), "left")
     cur = F.col("currency")
     reason = (F.when(~cur.isin("NOK", "USD", "KRW") | cur.isNull(), F.lit("currency"))
               .when(cur.isin("USD", "KRW") & F.col("_rows").isNull(), F.lit("no_rate"))
@@ -297,8 +284,7 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
                      F.sum(F.coalesce("delta", F.lit(0.0))).over(wc).alias("local")))
     # One rate row per date; a date stored twice takes its largest pair, so a
     # recomputed task after an executor loss picks the same row.
-    day_rates = checked_broadcast(
-        fx.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("_rate_day"))
+    day_rates = (fx.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("_rate_day"))
         .agg(F.max(F.struct("usdnok", "nokkrw")).alias("_r"))
         .select("_rate_day", "_r.usdnok", "_r.nokkrw"))
     priced = (with_rate_date(local, fx)
@@ -328,7 +314,7 @@ def currency_effect(ledger: DataFrame, fx: DataFrame, fact: DataFrame) -> DataFr
         .agg(F.max(F.struct("usdnok", "nokkrw")).alias("_r"))
     now_usdnok = newest.select("_r.usdnok").scalar()
     now_nokkrw = newest.select("_r.nokkrw").scalar()
-    rates = checked_broadcast(fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw"))
+    rates = fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw")
     trades = ledger.join(rates, ledger["date"] == F.col("_rate_day"), "left").select(
         *keys, "amounts",
         to_nok("price", "currency", "usdnok", "nokkrw").alias("_then"),

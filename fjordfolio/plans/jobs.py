@@ -19,13 +19,11 @@ from fjordfolio.operators import checks, fx, ledger, portfolio
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
                                       warehouse_dir, write_table)
-from fjordfolio.sources.tables import read_table, spread_narrow_scan
+from fjordfolio.sources.tables import read_table
 
 
 def _sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    heavy = ("ledger_export", "rate_feed")
-    return [spread_narrow_scan(read_table(spark, data_dir, n)) if n in heavy
-            else read_table(spark, data_dir, n) for n in names]
+    return [read_table(spark, data_dir, n) for n in names]
 
 
 def folder_key(path: str) -> str:
@@ -45,18 +43,22 @@ def build_portfolio_reports(spark: SparkSession, data_dir: str,
     """Convert, net and value positions; publish the fact, three reports and test results.
 
     The fact is written once, replacing the previous one, and the reports are
-    published as views over the written fact, so they never recompute the
-    conversion chain.  Failing data tests are recorded, not raised.
+    computed from the written fact and written as tables beside it, where later
+    sessions find them.  This session also has them as views.  Each data folder
+    has an output folder of its own.  Failing data tests are recorded, not raised.
     """
-    out = (out_dir or f"{warehouse_dir(spark)}/portfolio").rstrip("/")
+    out = (out_dir or f"{warehouse_dir(spark)}/portfolio/{folder_key(data_dir)}").rstrip("/")
+
+    def published(rows: DataFrame, name: str) -> DataFrame:
+        return publish_view(write_table(rows, f"{out}/{name}"), name)
+
     led, rates, inst, strat = _sources(spark, data_dir, "ledger", "fx_rates", "instruments",
                                        "strategies")
     inst_nok = portfolio.instruments_in_nok(inst, rates)
-    fact = write_table(portfolio.position_status(led, rates, inst), f"{out}/position_status")
-    publish_view(fact, "position_status")
-    by_inst = publish_view(portfolio.status_by_instrument(fact, inst_nok), "status_by_instrument")
-    by_strat = publish_view(portfolio.status_by_strategy(fact), "status_by_strategy")
-    by_group = publish_view(portfolio.status_by_asset_group(by_inst), "status_by_asset_group")
+    fact = published(portfolio.position_status(led, rates, inst), "position_status")
+    by_inst = published(portfolio.status_by_instrument(fact, inst_nok), "status_by_instrument")
+    by_strat = published(portfolio.status_by_strategy(fact), "status_by_strategy")
+    by_group = published(portfolio.status_by_asset_group(by_inst), "status_by_asset_group")
     agree = portfolio.balance_consistency(by_inst, by_group, by_strat)
     results = checks.data_test_results(led, rates, inst, strat, fact, agree)
     write_table(results, f"{out}/data_test_results")
@@ -100,25 +102,41 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
     return new_ledger
 
 
+PROGRESS = "export_id bigint, started_from string, outcome string, ledger_path string"
+
+
+def _content_mark(table: DataFrame) -> str:
+    """A short text that changes when any row of ``table`` does, whatever the rows' order."""
+    row = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return f"stored:{row[0]}:{row[1]}"
+
+
 def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every export to the stored ledger in export time order, resumably.
 
     The exports still to apply are parsed once into a staging table with
     one folder per export, so each step reads only its own export's folder.  Each step
     writes its ledger to its own folder and then appends one row to a
-    progress log.  A restarted job reads the log, continues after the last
-    finished step and redoes at most the step that was cut off.  The loop is
-    over exports (a short list of ids), never over data rows.
+    progress log, with the ledger that the step started from.  A restarted job
+    takes over the finished steps from the first on, as long as each started from
+    the ledger that the one before left.  So an export that arrives late, or a
+    change of the stored ledger, redoes the steps after it.  The loop is over
+    exports (a short list of ids), never over data rows.
     """
     state = (state_dir or f"{warehouse_dir(spark)}/apply_all_exports/{folder_key(data_dir)}")
     progress = f"{state}/_progress"
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
     order = [r["export_id"] for r in
              ledger.export_order(export).orderBy("exported_at", "export_id").collect()]
-    done: dict[int, str] = {}
+    start = _content_mark(stored)
+    done: dict[tuple[int, str], tuple[str, str]] = {}
     if table_exists(spark, progress):
-        done = {r["export_id"]: r["ledger_path"] for r in spark.read.parquet(progress).collect()}
-    todo = [e for e in order if e not in done]
+        done = {(r["export_id"], r["started_from"]): (r["outcome"], r["ledger_path"])
+                for r in spark.read.parquet(progress).collect()}
+    ledger_path = start  # until a step has written a ledger: the stored one
+    todo = list(order)
+    while todo and (todo[0], ledger_path) in done:
+        ledger_path = done[todo.pop(0), ledger_path][1]
     parsed_all = None
     if todo:
         # One parse pass over the exports still to apply, into a folder of this
@@ -127,24 +145,18 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
         parsed_all = write_table(
             ledger.parsed_export(export.where(F.col("export_id").isin(todo))),
             f"{state}/parsed/{run}", partition_by=["export_id"])
-    ledger_path = ""  # empty: the stored ledger itself
     current = stored
-    for export_id in order:
-        if export_id in done:
-            ledger_path = done[export_id]
-            continue
-        if ledger_path:
-            current = spark.read.schema(SCHEMAS["ledger"]).parquet(ledger_path)
-        step_dir = f"{state}/export-{export_id}"
+    if ledger_path != start:
+        current = spark.read.schema(SCHEMAS["ledger"]).parquet(ledger_path)
+    for export_id in todo:
+        started_from = ledger_path
+        step_dir = f"{state}/{run}/export-{export_id}"
         rows = parsed_all.where(F.col("export_id") == F.lit(export_id))
         current, outcome = _load_parsed(current, rows, step_dir)
         if outcome == "merged":
             ledger_path = f"{step_dir}/ledger"
-        append_rows(spark.createDataFrame([(export_id, outcome, ledger_path)],
-                                          "export_id bigint, outcome string, ledger_path string"),
+        append_rows(spark.createDataFrame([(export_id, started_from, outcome, ledger_path)], PROGRESS),
                     progress)
-    if ledger_path:
-        current = spark.read.schema(SCHEMAS["ledger"]).parquet(ledger_path)
     return current.select(*LEDGER_CELLS)
 
 
@@ -176,18 +188,15 @@ def refresh_daily_rates(spark: SparkSession, data_dir: str, out_dir: str | None
 def load_rate_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append the trailing two years of complete days of history documents.
 
-    Rows are appended as they are, without deduplication: existing rows are
-    never rewritten, and dates already stored or given by several documents
-    appear again.  A rate table that does not exist yet is first created from
-    the stored rates.
+    Rows are appended as they are, without deduplication: dates already stored
+    or given by several documents appear again.  Only new rows are written, to a
+    folder of their own; the table is the stored rates and that folder together.
     """
     feed, stored = _sources(spark, data_dir, "rate_feed", "fx_rates")
     table = table_dir or f"{new_run_dir(spark, 'fx_rates_history')}/fx_rates"
     schema = SCHEMAS["fx_rates"]
-    if not table_exists(spark, table):
-        append_rows(stored.select("date", "usdnok", "nokkrw"), table)
     append_rows(fx.history_rows(feed), table)
-    return spark.read.schema(schema).parquet(table)
+    return stored.select(schema.names).union(spark.read.schema(schema).parquet(table))
 
 
 # ---------------------------------------------------------------- staging

@@ -14,7 +14,7 @@ from fjordfolio.operators import checks, fx, ledger, portfolio, prices, reports
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
-from fjordfolio.sources.tables import read_table, spread_narrow_scan
+from fjordfolio.sources.tables import read_table, table_path
 
 # Default report day and look-back windows.
 DEFAULT_AS_OF = "2026-12-31"
@@ -22,14 +22,8 @@ STALE_PRICE_DAYS = 30
 RATE_HISTORY_DAYS = 730
 
 
-# Tables whose rows carry heavy per-row work: text cells to clean and parse,
-# XML documents to parse.
-CPU_HEAVY_TABLES = ("ledger_export", "rate_feed")
-
-
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = read_table(spark, data_dir, name)
-    return spread_narrow_scan(df) if name in CPU_HEAVY_TABLES else df
+    return read_table(spark, data_dir, name)
 
 
 def _fact(spark: SparkSession, d: str) -> DataFrame:
@@ -357,13 +351,13 @@ def _stream_dirs(spark: SparkSession, d: str, job: str) -> tuple[str, str]:
 def stream_export_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Run the export quarantine stream over the folder's exports until caught up."""
     sink, ckpt = _stream_dirs(spark, d, "stream_export_quarantine")
-    streams.start_export_quarantine(spark, d, sink, ckpt,
-                                    file_glob="ledger_export.parquet").awaitTermination()
+    streams.start_export_quarantine(spark, f"{table_path(d, 'ledger_export')}*", sink, ckpt) \
+        .awaitTermination()
     return streams.read_quarantine(spark, sink)
 
 
 def stream_rate_documents(spark: SparkSession, d: str) -> DataFrame:
     """Run the rate store stream over the folder's rate documents until caught up."""
     table, ckpt = _stream_dirs(spark, d, "stream_rate_documents")
-    streams.start_rate_store(spark, d, table, ckpt, file_glob="rate_feed.parquet").awaitTermination()
+    streams.start_rate_store(spark, f"{table_path(d, 'rate_feed')}*", table, ckpt).awaitTermination()
     return streams.read_rate_store(spark, table)

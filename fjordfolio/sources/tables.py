@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,24 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
-
-    A table stored as one large file or row group is read by a single task,
-    which then does all per-row work (text cleaning, XML parsing) alone.
-    Such a scan is redistributed round-robin over the default parallelism;
-    a scan that is already wide (the normal case for large tables) is
-    returned unchanged, with no shuffle added.
-    """
-    try:
-        width = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < width
-    except (AttributeError, NotImplementedError, PySparkException):
-        # Remote sessions expose no partition counts; leave the plan to Spark.
-        return df
-    return df.repartition(width) if narrow else df
-
-
 def read_sheet_csv(spark: SparkSession, path: str, export_id: int,
                    exported_at: str) -> DataFrame:
     """Read a folder of CSV files saved from the sheet as one export, every cell as text.

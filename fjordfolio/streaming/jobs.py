@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving exports and rate documents.
 
-Both read a folder of Parquet files as a stream, keep their progress and
-state in a checkpoint folder, and write with exactly-once sinks, so a job
+Both read Parquet files as a stream, keep their progress and state in a
+checkpoint folder, and write with exactly-once sinks, so a job
 stopped at any point resumes where it left off without duplicates.
 """
 
@@ -17,26 +17,19 @@ from fjordfolio.operators.ledger import ledger_parse_errors
 from fjordfolio.sources.schemas import FX_RATES, LEDGER_EXPORT, RATE_FEED
 
 
-def _stream(spark: SparkSession, source_dir: str, schema, file_glob: str,
-            files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def start_export_quarantine(spark: SparkSession, source_dir: str, sink_dir: str,
-                            checkpoint: str, file_glob: str = "*.parquet",
-                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_export_quarantine(spark: SparkSession, source: str, sink_dir: str,
+                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Quarantine every unloadable cell of arriving sheet exports.
 
+    ``source`` is a path pattern. It may match files or folders of part files.
+
     Cells are checked row by row (stateless); only failing cells go through
     de-duplication on (export, row, column), so an export delivered twice
     appears once while the de-duplication state holds just the rare bad
     cells, not every row ever seen.  The Parquet sink with its checkpoint
     commits each batch exactly once.
     """
-    exports = _stream(spark, source_dir, LEDGER_EXPORT, file_glob, files_per_batch)
+    exports = spark.readStream.schema(LEDGER_EXPORT).parquet(source)
     bad = (ledger_parse_errors(exports)
            .dropDuplicates(["export_id", "row_no", "column"]))
     writer = (bad.writeStream.format("parquet").outputMode("append")
@@ -61,17 +54,18 @@ def rate_store_updates(feed: DataFrame) -> DataFrame:
             .select("date", "best.usdnok", "best.nokkrw", "best.doc_id"))
 
 
-def start_rate_store(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                     file_glob: str = "*.parquet", files_per_batch: int = 1,
+def start_rate_store(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Keep a rate table with one row per date, newest fetch winning.
 
+    ``source`` is a path pattern. It may match files or folders of part files.
+
     The per-date state lives in the checkpoint's state store.  Each batch
     writes the full table (bounded by the number of dates) in complete mode;
     rewriting a batch after a failure writes the same rows again, so the
     table never double counts.
     """
-    feed = _stream(spark, source_dir, RATE_FEED, file_glob, files_per_batch)
+    feed = spark.readStream.schema(RATE_FEED).parquet(source)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)

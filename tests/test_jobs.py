@@ -83,10 +83,7 @@ def test_apply_all_exports_redoes_only_unfinished_steps(spark, data_root):
     assert len(log) >= 2
     # A stop right after the first step: its progress row is all that was logged.
     cut_state = tempfile.mkdtemp(prefix="apply-stopped-")
-    first = log[0]
-    spark.createDataFrame([(first["export_id"], first["outcome"], first["ledger_path"])],
-                          "export_id bigint, outcome string, ledger_path string") \
-        .write.parquet(f"{cut_state}/_progress")
+    spark.createDataFrame(log[:1], jobs.PROGRESS).write.parquet(f"{cut_state}/_progress")
     resumed = jobs.apply_all_exports(spark, d, state_dir=cut_state)
     assert diff_frames(resumed.toPandas(), full.toPandas()) is None
     redone = {r["export_id"] for r in spark.read.parquet(f"{cut_state}/_progress").collect()}
@@ -112,3 +109,32 @@ def test_unchanged_export_writes_nothing(spark, data_root):
     again = jobs.ingest_ledger_export(spark, str(work), out_dir=str(out))
     assert again.count() == spark.read.parquet(str(work / "ledger.parquet")).count()
     assert not out.exists()
+
+
+def test_late_exports_and_a_changed_ledger_redo_later_steps(spark, data_root):
+    d = str(data_root / "sf0.001")
+    export, stored = read_table(spark, d, "ledger_export"), read_table(spark, d, "ledger")
+    ids = [r[0] for r in export.groupBy("export_id").agg({"exported_at": "min"}).orderBy("min(exported_at)").collect()]
+    state = tempfile.mkdtemp(prefix="apply-late-")
+
+    def applied(exports, ledger_rows, state_dir):
+        work = Path(tempfile.mkdtemp(prefix="apply-late-src-"))
+        exports.write.parquet(str(work / "ledger_export.parquet"))
+        ledger_rows.write.parquet(str(work / "ledger.parquet"))
+        return jobs.apply_all_exports(spark, str(work), state_dir=state_dir).toPandas()
+
+    applied(export.where(export.export_id != ids[-2]), stored, state)
+    fresh = lambda: tempfile.mkdtemp(prefix="apply-fresh-")
+    assert diff_frames(applied(export, stored, state), applied(export, stored, fresh())) is None
+    more = stored.union(stored.limit(1).replace(stored.first()["strategy_name"], "another", ["strategy_name"]))
+    assert diff_frames(applied(export, more, state), applied(export, more, fresh())) is None
+
+
+def test_reports_outlive_builds_over_other_folders(spark, data_root):
+    one = jobs.build_portfolio_reports(spark, str(data_root / "sf0.001"))
+    rows = one.count()
+    folder = one.inputFiles()[0].split("/position_status/")[0]
+    jobs.build_portfolio_reports(spark, str(data_root / "odd"))
+    assert one.count() == rows
+    for name in ("status_by_instrument", "status_by_strategy", "status_by_asset_group"):
+        assert spark.read.parquet(f"{folder}/{name}").count() > 0

@@ -34,28 +34,17 @@ def test_ledger_scan_reads_only_needed_columns(spark, data_root):
     assert "asset_id" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_spread_leaves_wide_scans_alone(spark, scratch):
-    from fjordfolio.sources.tables import spread_narrow_scan
-    width = spark.sparkContext.defaultParallelism
-    wide_path = str(scratch / "wide_table")
-    spark.range(0, 10000, numPartitions=width * 2).write.mode("overwrite").parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
-    assert spread_narrow_scan(wide) is wide
-    narrow_path = str(scratch / "narrow_table")
-    spark.range(0, 100, numPartitions=1).write.mode("overwrite").parquet(narrow_path)
-    narrow = spark.read.parquet(narrow_path)
-    spread = spread_narrow_scan(narrow)
-    assert spread.rdd.getNumPartitions() == width
-    assert sorted(r[0] for r in spread.collect()) == list(range(100))
-
-
-def test_checked_broadcast_respects_its_bound(spark):
-    from fjordfolio.functions import checked_broadcast
-    small = spark.range(10)
-    big = spark.range(1000)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(checked_broadcast(small, max_rows=100))
-    assert not hinted(checked_broadcast(big, max_rows=100))
+@pytest.mark.parametrize("query", [q.transactions_in_nok_asof, q.instruments_in_nok, q.unconvertible_trades],
+                         ids=lambda f: f.__name__)
+def test_rates_are_broadcast_by_their_size(spark, data_root, query):
+    text = plan_text(query(spark, str(data_root / "sf0.01")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_exports_are_not_dealt_out_again(spark, data_root):
+    assert "RoundRobin" not in plan_text(q.parse_ledger_export(spark, str(data_root / "sf0.001")))
+
+
+def test_distinct_instruments_read_the_ledger_once(spark, data_root):
+    text = plan_text(q.approx_distinct_instruments_by_strategy(spark, str(data_root / "sf0.001")))
+    assert text.count("FileScan") == 1

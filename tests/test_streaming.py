@@ -27,7 +27,7 @@ def test_rate_store_resumes_without_double_counting(spark, data_root):
     early, late = feed.where("doc_id % 2 = 0"), feed.where("doc_id % 2 = 1")
     _drop_files(early, src, 3)
     table, ckpt = str(work / "table"), str(work / "ckpt")
-    streams.start_rate_store(spark, str(src), table, ckpt, file_glob="delivery-*.parquet").awaitTermination()
+    streams.start_rate_store(spark, f"{src}/*.parquet", table, ckpt).awaitTermination()
     first = streams.read_rate_store(spark, table).count()
     assert first > 0
     # Late, out-of-order documents arrive after a stop; the job restarts from its checkpoint.
@@ -36,9 +36,9 @@ def test_rate_store_resumes_without_double_counting(spark, data_root):
     _drop_files(late, more, 2)
     for f in more.glob("delivery-*.parquet"):
         f.rename(src / f"late-{f.name}")
-    streams.start_rate_store(spark, str(src), table, ckpt, file_glob="*.parquet").awaitTermination()
+    streams.start_rate_store(spark, f"{src}/*.parquet", table, ckpt).awaitTermination()
     # A restart with nothing new changes nothing.
-    streams.start_rate_store(spark, str(src), table, ckpt, file_glob="*.parquet").awaitTermination()
+    streams.start_rate_store(spark, f"{src}/*.parquet", table, ckpt).awaitTermination()
     got = streams.read_rate_store(spark, table).toPandas()
     want = fx.newest_feed_rates(feed).select("date", "usdnok", "nokkrw", "doc_id").toPandas()
     assert diff_frames(got, want) is None
@@ -51,7 +51,7 @@ def test_quarantine_sees_each_bad_cell_once(spark, data_root):
     src.mkdir()
     _drop_files(exports, src, 3)
     sink, ckpt = str(work / "sink"), str(work / "ckpt")
-    streams.start_export_quarantine(spark, str(src), sink, ckpt, file_glob="delivery-*.parquet") \
+    streams.start_export_quarantine(spark, f"{src}/*.parquet", sink, ckpt) \
         .awaitTermination()
     # The same export is delivered again.
     again = work / "again"
@@ -59,8 +59,20 @@ def test_quarantine_sees_each_bad_cell_once(spark, data_root):
     _drop_files(exports.where("export_id = 1003"), again, 1)
     for f in again.glob("delivery-*.parquet"):
         f.rename(src / f"delivery-9{f.name[-12:]}")
-    streams.start_export_quarantine(spark, str(src), sink, ckpt, file_glob="delivery-*.parquet") \
+    streams.start_export_quarantine(spark, f"{src}/*.parquet", sink, ckpt) \
         .awaitTermination()
     got = streams.read_quarantine(spark, sink).toPandas()
     want = ledger.ledger_parse_errors(exports).toPandas()
     assert diff_frames(got, want) is None
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, data_root):
+    from fjordfolio.plans import queries as q
+    source = data_root / "odd"
+    work = Path(tempfile.mkdtemp(prefix="many-files-"))
+    for name in ("ledger_export", "rate_feed"):
+        read_table(spark, str(source), name).repartition(3).write.parquet(str(work / f"{name}.parquet"))
+    for query in (q.stream_export_quarantine, q.stream_rate_documents):
+        one, many = query(spark, str(source)).toPandas(), query(spark, str(work)).toPandas()
+        assert len(one) > 0
+        assert diff_frames(many, one) is None
