@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fjordfolio.functions import is_lump
+
 
 def close_requests(ledger: DataFrame) -> DataFrame:
     """Distinct ``(symbol, date)`` pairs of traded tickers; bounded by tickers x days."""
@@ -73,3 +75,22 @@ def stale_instrument_prices(instruments: DataFrame, as_of: str, days: int = 30)
     return (instruments.where(F.col("updated_at") < F.date_sub(day, days))
             .select("asset_name", "asset_id", "price", "currency", "updated_at",
                     F.datediff(day, F.col("updated_at")).alias("age_days")))
+
+
+def refreshed_instruments(instruments: DataFrame, closes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The instrument list with every price brought up to its ticker's latest close.
+
+    Days whose closes disagree are passed over. A price never goes back in time,
+    and a lump-sum instrument keeps its price, which is a total value.
+    """
+    days = (closes.where(F.col("close").isNotNull()).groupBy("symbol", "date")
+            .agg(F.min("close").alias("close"), F.max("close").alias("_most")))
+    latest = (days.where(F.col("close") == F.col("_most")).groupBy("symbol")
+              .agg(F.max(F.struct("date", "close")).alias("_last")))
+    lumps = (ledger.where(is_lump("amounts")).select(F.col("asset_name").alias("_lump")).distinct())
+    newer = F.col("_lump").isNull() & (F.col("_last.date") >= F.col("updated_at"))
+    renewed = {"price": F.when(newer, F.col("_last.close")).otherwise(F.col("price")),
+               "updated_at": F.when(newer, F.col("_last.date")).otherwise(F.col("updated_at"))}
+    return (instruments.join(latest, F.col("asset_id") == F.col("symbol"), "left")
+            .join(lumps, F.col("asset_name") == F.col("_lump"), "left")
+            .select(*(renewed.get(c, F.col(c)).alias(c) for c in instruments.columns)))

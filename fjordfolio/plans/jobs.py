@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordfolio import __version__
-from fjordfolio.operators import checks, fx, ledger, portfolio
+from fjordfolio.operators import checks, fx, ledger, portfolio, prices
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
                                       warehouse_dir, write_table)
@@ -199,6 +199,13 @@ def load_rate_history(spark: SparkSession, data_dir: str, table_dir: str | None
     return stored.select(schema.names).union(spark.read.schema(schema).parquet(table))
 
 
+def refresh_instrument_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the instrument list anew, with every price at its latest market close."""
+    inst, closes, led = _sources(spark, data_dir, "instruments", "daily_closes", "ledger")
+    out = out_dir or new_run_dir(spark, "instruments")
+    return write_table(prices.refreshed_instruments(inst, closes, led), f"{out}/instruments")
+
+
 # ---------------------------------------------------------------- staging
 
 def staged_sources(spark: SparkSession, data_dir: str) -> DataFrame:

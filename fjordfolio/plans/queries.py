@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fjordfolio.operators import checks, fx, ledger, portfolio, prices, reports
+from fjordfolio.operators import checks, fx, income, ledger, portfolio, prices, reports
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
@@ -335,6 +335,20 @@ def apply_all_exports(spark: SparkSession, d: str) -> DataFrame:
     return jobs.apply_all_exports(spark, d)
 
 
+# ---------------------------------------------------------------- income and open cost
+
+def dividend_income(spark: SparkSession, d: str) -> DataFrame:
+    return income.dividend_income(_t(spark, d, "dividends"), _t(spark, d, "fx_rates"))
+
+
+def position_cost_fifo(spark: SparkSession, d: str) -> DataFrame:
+    return income.position_cost_fifo(_t(spark, d, "ledger"), _t(spark, d, "fx_rates"))
+
+
+def refresh_instrument_prices(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.refresh_instrument_prices(spark, d)
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, d: str, job: str) -> tuple[str, str]:

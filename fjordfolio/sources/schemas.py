@@ -45,6 +45,10 @@ RATE_FEED = _schema(("doc_id", LongType), ("fetched_at", TimestampType),
 
 DAILY_CLOSES = _schema(("symbol", StringType), ("date", DateType), ("close", DoubleType))
 
+DIVIDENDS = _schema(("dividend_id", LongType), ("date", DateType), ("asset_name", StringType),
+                    ("asset_id", StringType), ("amount", DoubleType), ("currency", StringType),
+                    ("strategy_name", StringType))
+
 SCHEMAS = {
     "ledger": LEDGER,
     "instruments": INSTRUMENTS,
@@ -53,6 +57,7 @@ SCHEMAS = {
     "ledger_export": LEDGER_EXPORT,
     "rate_feed": RATE_FEED,
     "daily_closes": DAILY_CLOSES,
+    "dividends": DIVIDENDS,
 }
 
 # Columns that the source declares REQUIRED, per table.

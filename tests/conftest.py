@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 TABLES = ("ledger_export", "ledger", "instruments", "strategies", "fx_rates", "rate_feed",
-          "daily_closes")
+          "daily_closes", "dividends")
 
 
 @pytest.fixture(scope="session")
