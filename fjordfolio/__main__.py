@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--warehouse", help="folder for published tables, shared by all executors")
+    parser.add_argument("--checkpoints", help="folder for stream state, shared by all executors")
     parser.add_argument("--list", action="store_true", help="list query names and exit")
     args = parser.parse_args(argv)
     names = available()
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in names or not args.data_dir:
         parser.error("give a query name from --list and a data folder")
-    spark = build_session(app=f"fjordfolio-{args.query}")
+    spark = build_session(app=f"fjordfolio-{args.query}", warehouse=args.warehouse,
+                          checkpoints=args.checkpoints)
     result = names[args.query](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

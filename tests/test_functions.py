@@ -33,3 +33,13 @@ def test_to_nok_rules(spark):
 def test_cents_key_rounds_half_up_on_decimal_text(spark):
     df = spark.createDataFrame([(1.005,), (2.675,), (-1.005,), (10.004,)], "p double")
     assert [r[0] for r in df.select(cents_key(F.col("p"))).collect()] == [1.01, 2.68, -1.01, 10.0]
+
+
+def test_cluster_sessions_need_shared_folders():
+    import pytest
+    from fjordfolio.session import require_shared_folders
+    require_shared_folders("local[4]", {"warehouse": "file:/tmp/x"})
+    require_shared_folders("yarn", {"warehouse": "hdfs://x/y", "checkpoints": "/shared"})
+    for folder in (None, "file:/tmp/x"):
+        with pytest.raises(ValueError, match="share"):
+            require_shared_folders("yarn", {"warehouse": folder})
