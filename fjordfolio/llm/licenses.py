@@ -59,7 +59,7 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
     return pairs.filter("two is not null").select(
         "label", "exact", "pairs", F.col("at").alias("place"), F.col("one").alias("t_one"),
         F.col("two").alias("t_two"), F.col("pair").alias("t_pair"),
-    )
+    )
 
 
 def license_scan(
@@ -89,7 +89,7 @@ def license_scan(
     votes = pairs.join(templates, same).select(
         "doc_id", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("offset"),
         F.expr("shiftleft(1L, place)").alias("vote"),
-    )
+    )
     offsets = votes.groupBy("doc_id", "label", "exact", "pairs", "offset").agg(F.bit_or("vote").alias("votes"))
     order = Window.partitionBy("doc_id", "label").orderBy("offset")
     apart = F.col("offset") - F.lag("offset").over(order) > F.when(F.col("exact"), 0).otherwise(most_shift)
@@ -117,4 +117,4 @@ def license_scan(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
-    )
+    )

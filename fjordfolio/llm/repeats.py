@@ -73,7 +73,7 @@ def repeated_windows(documents: DataFrame, *, size: int = 13, bucket_words: int
                         "hashes": cut(hashes), "known": cut(known),
                         "docs": pa.array([_steps(docs[a:b]) for a, b in spans], pa.binary()),
                     }
-                )
+                )
 
     def later(table: pa.Table) -> pa.Table:
         whole = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)

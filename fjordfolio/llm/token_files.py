@@ -101,7 +101,7 @@ def write_token_files(
                 "part": part, "before": before, "first_id": doc_ids[0], "last_id": doc_ids[-1],
                 "dictionary": digest, "doc_id": doc_ids, "frame_end": ends, "n_tokens": counts,
                 "frames": b"".join(frames),
-            }
+            }
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
         for batch in batches:

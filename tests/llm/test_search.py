@@ -21,7 +21,7 @@ def test_licence_places_equal_a_word_by_word_search(spark):
         "Licensed, by us, under the Apache License; Version 2.0", "of the " * 500, "mit license " * 200,
         "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software and associated "
         "documentation files",
-    ]
+    ]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, label string")
     rows = {row.doc_id: row for row in license_scan(frame).collect()}
     assert len(rows) == len(texts)
