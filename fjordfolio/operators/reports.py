@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fjordfolio.functions import is_lump, line_cost, share_pct, to_nok
 from fjordfolio.operators.fx import with_rate_date
+from fjordfolio.operators.income import with_nok
 
 FACT_COLUMNS = ("asset_name", "asset_id", "strategy_name", "strategy_details",
                 "purchase_amounts", "purchase_sum", "balance")
@@ -300,9 +301,9 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
 def currency_effect(ledger: DataFrame, fx: DataFrame, fact: DataFrame) -> DataFrame:
     """Split each position's NOK profit into a price effect and a currency effect.
 
-    ``cost_at_latest_rate`` prices the position's trades at the latest stored
-    rate instead of each trade date's rate, over the trades that have a
-    trade-date NOK price.  Then ``currency_effect = cost_at_latest_rate -
+    ``purchase_sum`` prices every convertible trade at the latest rate on or
+    before its date, so trades on days without a rate count.
+    ``cost_at_latest_rate`` prices the same trades at today's rate.  Then ``currency_effect = cost_at_latest_rate -
     purchase_sum`` is what the currency move since purchase added, and
     ``price_effect = balance - cost_at_latest_rate`` is what the instrument's
     own price move added at today's rate; the two sum to the profit.  When the
@@ -314,17 +315,15 @@ def currency_effect(ledger: DataFrame, fx: DataFrame, fact: DataFrame) -> DataFr
         .agg(F.max(F.struct("usdnok", "nokkrw")).alias("_r"))
     now_usdnok = newest.select("_r.usdnok").scalar()
     now_nokkrw = newest.select("_r.nokkrw").scalar()
-    rates = fx.select(F.col("date").alias("_rate_day"), "usdnok", "nokkrw")
-    trades = ledger.join(rates, ledger["date"] == F.col("_rate_day"), "left").select(
-        *keys, "amounts",
-        to_nok("price", "currency", "usdnok", "nokkrw").alias("_then"),
-        to_nok("price", "currency", now_usdnok, now_nokkrw).alias("_now"))
-    at_latest = (trades.where(F.col("_then").isNotNull()).groupBy(*keys)
-                 .agg(F.sum(line_cost("_now", "amounts")).alias("cost_at_latest_rate")))
+    trades = with_nok(ledger, fx, "price").where(F.col("nok").isNotNull()).select(
+        *keys, "amounts", "nok", to_nok("price", "currency", now_usdnok, now_nokkrw).alias("_now"))
+    at_latest = trades.groupBy(*keys).agg(
+        F.sum(line_cost("nok", "amounts")).alias("purchase_sum"),
+        F.sum(line_cost("_now", "amounts")).alias("cost_at_latest_rate"))
     cond = F.lit(True)
     for k in keys:
         cond = cond & fact[k].eqNullSafe(at_latest[k])
-    joined = fact.join(at_latest, cond, "left")
+    joined = fact.drop("purchase_sum").join(at_latest, cond, "left")
     return joined.select(
         *(fact[k] for k in ("asset_name", "asset_id", "strategy_name", "strategy_details")),
         "purchase_sum", "cost_at_latest_rate", "balance",

@@ -168,10 +168,12 @@ def test_currency_effect_splits_profit(book):
     rows = {(r["asset_name"], r["strategy_name"]): r for r in
             reports.currency_effect(book["ledger"], book["fx"], book["fact"]).collect()}
     alpha = rows[("Alpha", "growth")]
-    # Trades at 10 and 11 NOK/USD, today 12: 10*10*12 - 2*20*12 = 720 at today's rate.
-    assert alpha["cost_at_latest_rate"] == pytest.approx(720.0)
-    assert alpha["currency_effect"] == pytest.approx(160.0)
-    assert alpha["price_effect"] == pytest.approx(1680.0)
+    # Rates were 10 and 11 NOK/USD, the weekend trade takes the 11 of the day before, today it is 12:
+    # 10*10*10 - 2*20*11 + 2*15*11 = 890 was paid, 10*10*12 - 2*20*12 + 2*15*12 = 1080 at today's rate.
+    assert alpha["purchase_sum"] == pytest.approx(890.0)
+    assert alpha["cost_at_latest_rate"] == pytest.approx(1080.0)
+    assert alpha["currency_effect"] == pytest.approx(190.0)
+    assert alpha["price_effect"] == pytest.approx(1320.0)
     beta = rows[("Beta", "korea")]
     assert (beta["price_effect"], beta["currency_effect"]) == (pytest.approx(0.0), pytest.approx(50.0))
     fund = rows[("Fund", "growth")]
