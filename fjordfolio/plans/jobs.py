@@ -76,13 +76,16 @@ def _load_parsed(stored: DataFrame, parsed: DataFrame, work_dir: str) -> tuple[D
     lost executor costs a re-read.
     """
     changes = ledger.changed_rows(parsed.where(F.col("parses")), stored) \
-        .select("export_id", "row_no", *LEDGER_CELLS)
-    decision = ledger.load_blockers(parsed, changes).first()
-    if decision["n_unparsable"] or decision["n_incomplete"]:
-        return stored, "rejected"
-    if not decision["n_changes"]:
-        return stored, "unchanged"
-    staged = write_table(changes, f"{work_dir}/staged_changes")
+        .select("export_id", "row_no", *LEDGER_CELLS).persist()
+    try:
+        decision = ledger.load_blockers(parsed, changes).first()
+        if decision["n_unparsable"] or decision["n_incomplete"]:
+            return stored, "rejected"
+        if not decision["n_changes"]:
+            return stored, "unchanged"
+        staged = write_table(changes, f"{work_dir}/staged_changes")
+    finally:
+        changes.unpersist()
     merged = ledger.merge_ledger(stored, staged)
     return write_table(merged, f"{work_dir}/ledger"), "merged"
 
