@@ -11,6 +11,9 @@
    costs one comparison per copy and band at most.
 3. Compared texts are linked if their shingle sets' Jaccard similarity is high
    enough. Linked texts, and whatever they are linked to, are one class.
+4. Where texts of several classes share a band, ever more of its texts are
+   compared with those of the other classes, until the band is of one class or
+   each text has been compared. So no link that would join two classes is missed.
 """
 
 from __future__ import annotations
@@ -43,11 +46,15 @@ def shingles(words: w.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(found)
 
 
-def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> np.ndarray:
-    """For each of `count` texts the shingle that comes first in each part; 0 for texts without any."""
+def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of `count` texts the shingle that comes first in each part, and its number of distinct shingles.
+
+    Texts without shingles have 0 everywhere.
+    """
     seeds = w.mixed(hashes + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     _, one, times = np.unique(seeds, return_index=True, return_counts=True)
     texts, hashes = texts[one], hashes[one]
+    distinct = np.bincount(texts, minlength=count)
     pace = 1 / (1 + np.log(times))
     came = np.zeros(len(one))
     first = np.full(count * parts, np.inf)
@@ -63,17 +70,20 @@ def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) ->
         chosen[part[won]] = hashes[won]
         on = came < first.reshape(count, parts).max(axis=1)[texts]
         texts, hashes, arrivals, pace, came = texts[on], hashes[on], arrivals[on], pace[on], came[on]
-    return chosen.reshape(count, parts)
+    return chosen.reshape(count, parts), distinct
 
 
 def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, a key that texts with the same words share, and a hash per band; texts without words are left out."""
+    """doc_id, a key that texts with the same words share, a hash per band and the number of distinct shingles.
+
+    Texts without words are left out.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.chunks(batch, "text"):
                 words = w.split(part.column("text"), w.FOLDED_WORDS)
-                signed = signatures(*shingles(words, size), part.num_rows, bands * rows)
+                signed, distinct = signatures(*shingles(words, size), part.num_rows, bands * rows)
                 signed = signed.reshape(part.num_rows, bands, rows)
                 hashes = np.arange(bands, dtype=np.uint64)[None, :].repeat(part.num_rows, 0)
                 for k in range(rows):
@@ -87,17 +97,23 @@ def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame
                         "doc_id": part.column("doc_id").cast(pa.int64()).take(pa.array(some)),
                         "key": pa.array(keys, pa.binary()),
                         "bands": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * bands, flat),
+                        "shingles": pa.array(distinct[some], pa.int64()),
                     }
                 )
 
-    return documents.mapInArrow(sign, "doc_id long, key binary, bands array<long>")
+    return documents.mapInArrow(sign, "doc_id long, key binary, bands array<long>, shingles long")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare: each text with the most connected one of every band it shares."""
-    slots = signed.select("doc_id", F.explode("bands").alias("slot"))
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """A row for each text and band that it shares with another one; n texts share it."""
+    slots = signed.select("doc_id", "shingles", F.explode("bands").alias("slot"))
     sizes = slots.groupBy(F.col("slot").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")
-    shared = saved(slots.join(sizes, F.col("slot") == F.col("of")).select("doc_id", "slot", "n"), "bands")
+    shared = slots.join(sizes, F.col("slot") == F.col("of"))
+    return saved(shared.select("doc_id", "shingles", "slot", "n"), "bands")
+
+
+def _with_central(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the most connected one of every band it shares."""
     weight = shared.groupBy(F.col("doc_id").alias("of")).agg(F.sum("n").alias("weight"))
     weighed = shared.join(weight, F.col("doc_id") == F.col("of")).select("doc_id", "slot", "weight")
     central = weighed.groupBy(F.col("slot").alias("of")).agg(
@@ -106,7 +122,54 @@ def _candidates(signed: DataFrame) -> DataFrame:
     pairs = shared.join(central, F.col("slot") == F.col("of")).select(
         F.col("doc_id").alias("a"), (-F.col("top.minus")).alias("b")
     )
-    return pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _in_order(pairs.filter("a <> b"))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _unsettled(shared: DataFrame, groups: DataFrame, probes: int) -> DataFrame:
+    """The rows of `shared` whose band holds texts of several groups, each with its group's root.
+
+    About `probes` texts of every band, or all if it has fewer, are marked as `probe`.
+    """
+    placed = shared.select("doc_id", "shingles", "slot").join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("doc_id", "shingles", "slot", F.coalesce("root", "doc_id").alias("root"))
+    split = placed.groupBy(F.col("slot").alias("of")).agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(probes)), F.lit(1 << 30)) / (1 << 30)
+    open_bands = placed.join(split.filter("low <> high"), F.col("slot") == F.col("of"))
+    return saved(open_bands.select("doc_id", "shingles", "slot", "root", (drawn * F.col("n") < probes).alias("probe")), "unsettled")
+
+
+def _with_probes(unsettled: DataFrame, least: float) -> DataFrame:
+    """Pairs of each text with its bands' probes of other groups, if their numbers of shingles allow a link."""
+    probes = unsettled.filter("probe").select(
+        F.col("slot").alias("of"), F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b")
+    )
+    pairs = unsettled.join(probes, (F.col("slot") == F.col("of")) & (F.col("root") != F.col("root_b")))
+    near_in_size = F.least("shingles", "size_b") >= least * F.greatest("shingles", "size_b") - 1e-9
+    return _in_order(pairs.filter(near_in_size).select(F.col("doc_id").alias("a"), "b"))
+
+
+def _groups(documents: DataFrame, signed: DataFrame, size: int, least: float) -> DataFrame:
+    """The group (node, root) of every text that is linked to another."""
+    shared = _shared_bands(signed)
+    compared = saved(_with_central(shared), "compared")
+    groups = saved(connected(_alike(documents, compared, size, least)), "groups")
+    probes = 16
+    while True:
+        shared = _unsettled(shared, groups, probes)
+        if shared.isEmpty():
+            return groups
+        pairs = saved(_with_probes(shared, least).join(compared, ["a", "b"], "left_anti"), "compared")
+        links = _alike(documents, pairs, size, least)
+        groups = saved(connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)), "groups")
+        compared = compared.union(pairs)
+        shared = shared.filter("not probe")
+        probes *= 16
 
 
 def _alike(documents: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
@@ -148,9 +211,8 @@ def duplicate_classes(
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(_signed(documents, size, bands, rows), "signatures")
-    firsts = signed.groupBy("key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    links = _alike(documents, _candidates(firsts.select("first.*")), size, least)
-    groups = connected(links)
+    firsts = signed.groupBy("key").agg(F.min(F.struct("doc_id", "bands", "shingles")).alias("first"))
+    groups = _groups(documents, firsts.select("first.*"), size, least)
     texts = firsts.select(F.col("key").alias("of_key"), F.col("first.doc_id").alias("text_id"))
     texts = texts.join(groups, F.col("text_id") == F.col("node"), "left").select(
         "of_key", "text_id", F.coalesce("root", "text_id").alias("class_id")

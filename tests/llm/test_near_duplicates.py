@@ -60,11 +60,27 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert near.duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_texts_far_from_the_most_connected_one_still_find_their_links(spark):
+    # Texts made up for the test: each shares about three quarters with a common text, and pairs share more.
+    common = [f"c{k}" for k in range(300)]
+    texts = []
+    for group in range(40):
+        own = common[:260] + [f"g{group}x{k}" for k in range(60)]
+        texts += [" ".join(own), " ".join(own[:-12] + [f"h{group}x{k}" for k in range(12)])]
+    texts.append(" ".join(common))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [shingle_set(text) for text in texts]
+    expected = roots(range(len(texts)), [p for p in combinations(range(len(texts)), 2) if alike(*(sets[i] for i in p))])
+    assert len(set(expected.values())) == 41
+    assert {row.doc_id: row.class_id for row in near.duplicate_classes(frame).collect()} == expected
+
+
 def test_signatures_estimate_the_probability_jaccard_similarity():
     shared = " ".join(f"s{k}" for k in range(60))
     one, other = shared + " x" * 30, shared + " " + " ".join(f"t{k}" for k in range(20))
     texts, hashes = near.shingles(w.split(pa.array([one, other]), w.FOLDED_WORDS), 1)
-    signed = near.signatures(texts, hashes, 2, 2000)
+    signed, distinct = near.signatures(texts, hashes, 2, 2000)
+    assert distinct.tolist() == [61, 80]
     weight = 1 + np.log(30)
     weights = np.array([[1] * 60 + [weight] + [0] * 20, [1] * 60 + [0] + [1] * 20])
     most = lambda i: np.maximum(weights[0] / weights[0, i], weights[1] / weights[1, i]).sum()
