@@ -11,9 +11,10 @@
    costs one comparison per copy and band at most.
 3. Compared texts are linked if their shingle sets' Jaccard similarity is high
    enough. Linked texts, and whatever they are linked to, are one class.
-4. Where texts of several classes share a band, ever more of its texts are
-   compared with those of the other classes, until the band is of one class or
-   each text has been compared. So no link that would join two classes is missed.
+4. Texts that share a band with a text of another class may still be linked to
+   it. Two linked texts have one of their rarest shingles in common, if both
+   leave out fewer than the similarity allows. So texts of different classes are
+   compared where they share such a shingle, and no link between them is missed.
 """
 
 from __future__ import annotations
@@ -46,15 +47,11 @@ def shingles(words: w.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(found)
 
 
-def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of `count` texts the shingle that comes first in each part, and its number of distinct shingles.
-
-    Texts without shingles have 0 everywhere.
-    """
+def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> np.ndarray:
+    """For each of `count` texts the shingle that comes first in each part; 0 for texts without any."""
     seeds = w.mixed(hashes + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     _, one, times = np.unique(seeds, return_index=True, return_counts=True)
     texts, hashes = texts[one], hashes[one]
-    distinct = np.bincount(texts, minlength=count)
     pace = 1 / (1 + np.log(times))
     came = np.zeros(len(one))
     first = np.full(count * parts, np.inf)
@@ -70,20 +67,17 @@ def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) ->
         chosen[part[won]] = hashes[won]
         on = came < first.reshape(count, parts).max(axis=1)[texts]
         texts, hashes, arrivals, pace, came = texts[on], hashes[on], arrivals[on], pace[on], came[on]
-    return chosen.reshape(count, parts), distinct
+    return chosen.reshape(count, parts)
 
 
 def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, a key that texts with the same words share, a hash per band and the number of distinct shingles.
-
-    Texts without words are left out.
-    """
+    """doc_id, a key that texts with the same words share, and a hash per band; texts without words are left out."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.chunks(batch, "text"):
                 words = w.split(part.column("text"), w.FOLDED_WORDS)
-                signed, distinct = signatures(*shingles(words, size), part.num_rows, bands * rows)
+                signed = signatures(*shingles(words, size), part.num_rows, bands * rows)
                 signed = signed.reshape(part.num_rows, bands, rows)
                 hashes = np.arange(bands, dtype=np.uint64)[None, :].repeat(part.num_rows, 0)
                 for k in range(rows):
@@ -97,19 +91,18 @@ def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame
                         "doc_id": part.column("doc_id").cast(pa.int64()).take(pa.array(some)),
                         "key": pa.array(keys, pa.binary()),
                         "bands": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * bands, flat),
-                        "shingles": pa.array(distinct[some], pa.int64()),
                     }
                 )
 
-    return documents.mapInArrow(sign, "doc_id long, key binary, bands array<long>, shingles long")
+    return documents.mapInArrow(sign, "doc_id long, key binary, bands array<long>")
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
     """A row for each text and band that it shares with another one; n texts share it."""
-    slots = signed.select("doc_id", "shingles", F.explode("bands").alias("slot"))
+    slots = signed.select("doc_id", F.explode("bands").alias("slot"))
     sizes = slots.groupBy(F.col("slot").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")
     shared = slots.join(sizes, F.col("slot") == F.col("of"))
-    return saved(shared.select("doc_id", "shingles", "slot", "n"), "bands")
+    return saved(shared.select("doc_id", "slot", "n"), "bands")
 
 
 def _with_central(shared: DataFrame) -> DataFrame:
@@ -129,29 +122,85 @@ def _in_order(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _unsettled(shared: DataFrame, groups: DataFrame, probes: int) -> DataFrame:
-    """The rows of `shared` whose band holds texts of several groups, each with its group's root.
+def _unsettled(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts that share a band with a text of another group, each with its group's root."""
+    placed = shared.join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("doc_id", "slot", F.coalesce("root", "doc_id").alias("root"))
+    split = placed.groupBy(F.col("slot").alias("of")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    split = split.filter("low <> high").select("of")
+    return placed.join(split, F.col("slot") == F.col("of"), "left_semi").select("doc_id", "root").distinct()
+
 
-    About `probes` texts of every band, or all if it has fewer, are marked as `probe`.
+def _rarest(texts: DataFrame, size: int, least: float) -> DataFrame:
+    """The rarest shingles of each text (doc_id, root, text), as many as leave less than `least` of its shingles out.
+
+    Shingles are counted together with others of the same 20 bits, so the
+    counts that every task gets take a megabyte at any size of the input. They
+    only have to put all texts' shingles in one order.
     """
-    placed = shared.select("doc_id", "shingles", "slot").join(groups, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("doc_id", "shingles", "slot", F.coalesce("root", "doc_id").alias("root"))
-    split = placed.groupBy(F.col("slot").alias("of")).agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-    )
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(probes)), F.lit(1 << 30)) / (1 << 30)
-    open_bands = placed.join(split.filter("low <> high"), F.col("slot") == F.col("of"))
-    return saved(open_bands.select("doc_id", "shingles", "slot", "root", (drawn * F.col("n") < probes).alias("probe")), "unsettled")
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 20, np.int64)
+        for batch in batches:
+            for rows in w.chunks(batch, "text"):
+                _, hashes = shingles(w.split(rows.column("text"), w.FOLDED_WORDS), size)
+                total += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        some = np.flatnonzero(total)
+        yield pa.record_batch({"bits": pa.array(some), "n": pa.array(total[some])})
 
-def _with_probes(unsettled: DataFrame, least: float) -> DataFrame:
-    """Pairs of each text with its bands' probes of other groups, if their numbers of shingles allow a link."""
-    probes = unsettled.filter("probe").select(
-        F.col("slot").alias("of"), F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b")
+    counts = texts.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << 20, np.uint8)
+    often[counts["bits"].to_numpy()] = np.log2(counts["n"].to_numpy()) * 4
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in w.chunks(batch, "text"):
+                at, hashes = shingles(w.split(rows.column("text"), w.FOLDED_WORDS), size)
+                order = np.lexsort((hashes, often[hashes >> np.uint64(44)], at))
+                at, hashes = at[order], hashes[order]
+                new = np.ones(len(at), bool)
+                new[1:] = (at[1:] != at[:-1]) | (hashes[1:] != hashes[:-1])
+                at, hashes = at[new], hashes[new]
+                sizes = np.bincount(at, minlength=rows.num_rows)
+                place = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[at]
+                rare = place <= (sizes - np.ceil(least * sizes - 1e-9))[at]
+                picked = rows.select(["doc_id", "root"]).take(pa.array(at[rare]))
+                yield pa.record_batch(
+                    {
+                        "doc_id": picked.column("doc_id"),
+                        "root": picked.column("root"),
+                        "shingles": pa.array(sizes[at[rare]]),
+                        "shingle": pa.array(hashes[rare].view(np.int64)),
+                        "place": pa.array(place[rare]),
+                    }
+                )
+
+    return texts.mapInArrow(pick, "doc_id long, root long, shingles long, shingle long, place long")
+
+
+def _across_groups(rarest: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts of different groups whose rarest shingles allow a link.
+
+    Linked texts have a number of shingles in common that follows from their
+    sizes. The rarest of these has all others after it in both texts, so its
+    place is early in both. Edits of one text differ in their rarest shingles
+    and make no pairs, unless they share the edits.
+    """
+    split = rarest.groupBy(F.col("shingle").alias("of")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    split = split.filter("low <> high").select("of")
+    rarest = saved(rarest.join(split, F.col("shingle") == F.col("of"), "left_semi"), "rare-shingles")
+    shorter = rarest.filter(F.col("place") <= F.col("shingles") - F.ceil(2 * least / (1 + least) * F.col("shingles") - 1e-9))
+    longer = rarest.select(*(F.col(name).alias(f"{name}_b") for name in rarest.columns))
+    common = F.ceil(least / (1 + least) * (F.col("shingles") + F.col("shingles_b")) - 1e-9)
+    pairs = shorter.join(
+        longer,
+        (F.col("shingle") == F.col("shingle_b"))
+        & (F.col("root") != F.col("root_b"))
+        & (F.col("shingles") <= F.col("shingles_b"))
+        & (F.col("place") <= F.col("shingles") - common)
+        & (F.col("place_b") <= F.col("shingles_b") - common),
     )
-    pairs = unsettled.join(probes, (F.col("slot") == F.col("of")) & (F.col("root") != F.col("root_b")))
-    near_in_size = F.least("shingles", "size_b") >= least * F.greatest("shingles", "size_b") - 1e-9
-    return _in_order(pairs.filter(near_in_size).select(F.col("doc_id").alias("a"), "b"))
+    return _in_order(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")))
 
 
 def _groups(documents: DataFrame, signed: DataFrame, size: int, least: float) -> DataFrame:
@@ -159,17 +208,11 @@ def _groups(documents: DataFrame, signed: DataFrame, size: int, least: float) ->
     shared = _shared_bands(signed)
     compared = saved(_with_central(shared), "compared")
     groups = saved(connected(_alike(documents, compared, size, least)), "groups")
-    probes = 16
-    while True:
-        shared = _unsettled(shared, groups, probes)
-        if shared.isEmpty():
-            return groups
-        pairs = saved(_with_probes(shared, least).join(compared, ["a", "b"], "left_anti"), "compared")
-        links = _alike(documents, pairs, size, least)
-        groups = saved(connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)), "groups")
-        compared = compared.union(pairs)
-        shared = shared.filter("not probe")
-        probes *= 16
+    open_texts = _unsettled(shared, groups).withColumnRenamed("doc_id", "of")
+    texts = saved(documents.join(open_texts, F.col("doc_id") == F.col("of")).select("doc_id", "root", "text"), "unsettled")
+    pairs = _across_groups(_rarest(texts, size, least), least).join(compared, ["a", "b"], "left_anti")
+    links = _alike(documents, pairs, size, least)
+    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
 
 
 def _alike(documents: DataFrame, pairs: DataFrame, size: int, least: float) -> DataFrame:
@@ -211,7 +254,7 @@ def duplicate_classes(
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(_signed(documents, size, bands, rows), "signatures")
-    firsts = signed.groupBy("key").agg(F.min(F.struct("doc_id", "bands", "shingles")).alias("first"))
+    firsts = signed.groupBy("key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     groups = _groups(documents, firsts.select("first.*"), size, least)
     texts = firsts.select(F.col("key").alias("of_key"), F.col("first.doc_id").alias("text_id"))
     texts = texts.join(groups, F.col("text_id") == F.col("node"), "left").select(
