@@ -341,6 +341,10 @@ def dividend_income(spark: SparkSession, d: str) -> DataFrame:
     return income.dividend_income(_t(spark, d, "dividends"), _t(spark, d, "fx_rates"))
 
 
+def realized_gains_by_year(spark: SparkSession, d: str) -> DataFrame:
+    return income.realized_gains_by_year(_t(spark, d, "ledger"), _t(spark, d, "fx_rates"))
+
+
 def position_cost_fifo(spark: SparkSession, d: str) -> DataFrame:
     return income.position_cost_fifo(_t(spark, d, "ledger"), _t(spark, d, "fx_rates"))
 
