@@ -4,7 +4,8 @@ An article's paragraphs hang from the page's root by the same few tag paths,
 and they are long and punctuated; menus and notices are neither. For every tag
 path of a page, text length and punctuation per text node are summed up. The
 values are smoothed along the page, multiplied, and compared with a share of
-their spread. The smallest container of the nodes that pass is the article.
+their spread. The smallest container of all nodes that pass is the article, or
+the `article` or `main` element around it.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ ASIDE_NAMES = frozenset(
 #: A node passes if its fused ratio is at least this share of the page's standard deviation.
 LEAST_SPREAD = 0.5
 
-#: A container is entered if it holds this share of what passed.
-MOST_OF_IT = 0.8
+#: Elements that hold a whole article; a part of one is never taken for all of it.
+ARTICLES = frozenset(("article", "main"))
 
 
 @dataclass
@@ -134,8 +135,10 @@ def main_text(html: str) -> str:
             at.passed += len(text)
             at = at.parent
     article = root
-    while inner := [x for x in article.inside if x.tag in CONTAINERS and x.passed >= MOST_OF_IT * max(1, root.passed)]:
+    while inner := [x for x in article.inside if x.tag in CONTAINERS and x.passed == root.passed]:
         article = inner[0]
+        if article.tag in ARTICLES:
+            break
     return " ".join("".join(text for element, text in nodes if _within(element, article)).split())
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fjordfolio.llm.licenses import PHRASES, license_scan
-from fjordfolio.llm.pages import page_texts
+from fjordfolio.llm.pages import main_text, page_texts
 from fjordfolio.llm.vectors import nearest
 
 
@@ -78,3 +78,15 @@ def test_page_text_is_the_article(spark):
     article = "Fish & chips First, a bold word. Then more: text <here>, and more of it, to make it long. End. 1,5 2."
     assert rows == {1: article, 2: "", 3: "", 4: "Only, this.", 5: "", 6: "a < b"}
     assert all(row.n_chars == len(row.text) for row in page_texts(frame).collect())
+
+
+def test_page_text_has_what_stands_beside_the_longest_part():
+    long = "Many words, and points. " * 40
+    body = f"<h1>Headline</h1><p>A lead, in short.</p><div><p>{long}</p><p>{long}</p></div>"
+    whole = " ".join(f"Headline A lead, in short. {long} {long}".split())
+    menu = "<ul><li>Home<li>About</ul>"
+    for tag in ("article", "main"):
+        assert main_text(f"<body>{menu}<{tag}>{body}</{tag}></body>") == whole
+    sections = f"<section><p>{long}</p></section><section><p>Short, but part of it.</p></section>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{sections}</{tag}></body>") == f"{long}Short, but part of it."
