@@ -239,14 +239,38 @@ def unconvertible_trades(ledger: DataFrame, fx: DataFrame) -> DataFrame:
                     "strategy_name"))
 
 
+def _lump_sum_changes(ledger: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Changes (currency, date, delta) in the value of lump sums.
+
+    A payment adds its price. On the day an instrument's total value was last
+    recorded, that value takes the place of all payments up to then.
+    """
+    paid = (ledger.where(is_lump("amounts")).groupBy("asset_name", "currency", "date")
+            .agg(F.sum("price").alias("delta")))
+    recorded = (instruments.where(F.col("price").isNotNull() & F.col("updated_at").isNotNull())
+                .groupBy(F.col("asset_name").alias("_name"))
+                .agg(F.max(F.struct("updated_at", "price", "currency")).alias("_now")))
+    replaced = paid.join(recorded, (F.col("asset_name") == F.col("_name"))
+                         & (F.col("date") <= F.col("_now.updated_at")))
+    return (paid.select("currency", "date", "delta")
+            .union(replaced.select("currency", "_now.updated_at", -F.col("delta")))
+            .union(replaced.select("_name", "_now").distinct()
+                   .select("_now.currency", "_now.updated_at", "_now.price")))
+
+
 def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
                             instruments: DataFrame) -> DataFrame:
-    """Daily NOK market value of all unit holdings over the whole history.
+    """Daily NOK market value of all holdings over the whole history.
+
+    ``value_nok`` is units held times the latest close on or before the day, in
+    the instrument's currency, converted at the latest stored rate on or before
+    the day.  A trade without a ticker takes that of its instrument's name.
+    Units without any ticker, or without a close so far, have no known value.
 
-    Value is units held times the latest close on or before the day, in the
-    instrument's currency, converted at the latest stored rate on or before
-    the day.  Lump sums carry no unit count and are left out; holdings of a
-    currency with no NOK rate are summed separately in their own units.
+    ``lump_sum_nok`` is the value of lump sums, which carry no unit count: what
+    was paid until the day the instrument's total value was recorded, and that
+    value from then on, once per instrument.  Holdings of a currency with no NOK
+    rate are summed separately in their own units, lump sums apart again.
 
     Instead of expanding every (instrument, day), each instrument contributes
     value *changes* on the days its units or its close change; changes are
@@ -254,9 +278,14 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
     with ``sequence`` and converted at the as-of rate.  Rows grow with trades,
     closes and days, never with instruments times days.
     """
-    units = (ledger.where(F.col("asset_id").isNotNull() & ~is_lump("amounts"))
-             .groupBy(F.col("asset_id").alias("symbol"), "date")
-             .agg(F.sum("amounts").alias("units_delta")))
+    tickers = (instruments.where(F.col("asset_id").isNotNull()).groupBy(F.col("asset_name").alias("_name"))
+               .agg(F.max(F.struct("updated_at", "asset_id"))["asset_id"].alias("_ticker")))
+    nameless = F.when(F.col("asset_id").isNull(), F.col("asset_name")).alias("asset_name")
+    units = (ledger.where(~is_lump("amounts")).groupBy("asset_id", nameless, "date")
+             .agg(F.sum("amounts").alias("units_delta"))
+             .join(tickers, F.col("asset_name") == F.col("_name"), "left")
+             .withColumn("symbol", F.coalesce("asset_id", "_ticker")).where(F.col("symbol").isNotNull())
+             .groupBy("symbol", "date").agg(F.sum("units_delta").alias("units_delta")))
     day_close = (closes.where(F.col("close").isNotNull()).groupBy("symbol", "date")
                  .agg(F.max("close").alias("day_close")))
     events = units.join(day_close, ["symbol", "date"], "full_outer")
@@ -274,7 +303,10 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
     currency = (instruments.where(F.col("asset_id").isNotNull()).groupBy("asset_id")
                 .agg(F.max(F.struct("updated_at", "currency"))["currency"].alias("currency")))
     per_cur = (deltas.join(currency, deltas["symbol"] == currency["asset_id"], "left")
-               .groupBy("currency", "date").agg(F.sum("delta").alias("delta")))
+               .select("currency", "date", "delta", F.lit(0.0).alias("lump_delta"))
+               .union(_lump_sum_changes(ledger, instruments).select("currency", "date", F.lit(0.0), "delta"))
+               .groupBy("currency", "date")
+               .agg(F.sum("delta").alias("delta"), F.sum("lump_delta").alias("lump_delta")))
     last_day = per_cur.agg(F.max("date")).scalar()
     calendar = (per_cur.groupBy("currency").agg(F.min("date").alias("_lo"))
                 .select("currency", F.explode(F.sequence("_lo", last_day)).alias("date")))
@@ -282,7 +314,8 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (calendar.join(per_cur, ["currency", "date"], "left")
              .select("currency", "date",
-                     F.sum(F.coalesce("delta", F.lit(0.0))).over(wc).alias("local")))
+                     F.sum(F.coalesce("delta", F.lit(0.0))).over(wc).alias("local"),
+                     F.sum(F.coalesce("lump_delta", F.lit(0.0))).over(wc).alias("lump_local")))
     # One rate row per date; a date stored twice takes its largest pair, so a
     # recomputed task after an executor loss picks the same row.
     day_rates = (fx.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("_rate_day"))
@@ -290,11 +323,15 @@ def portfolio_value_history(ledger: DataFrame, closes: DataFrame, fx: DataFrame,
         .select("_rate_day", "_r.usdnok", "_r.nokkrw"))
     priced = (with_rate_date(local, fx)
               .join(day_rates, F.col("rate_date") == F.col("_rate_day"), "left")
-              .select("date", "local", to_nok("local", "currency", "usdnok", "nokkrw").alias("nok")))
+              .select("date", "local", to_nok("local", "currency", "usdnok", "nokkrw").alias("nok"),
+                      "lump_local", to_nok("lump_local", "currency", "usdnok", "nokkrw").alias("lump_nok")))
     return (priced.groupBy("date").agg(
         F.sum("nok").alias("value_nok"),
         F.sum(F.when(F.col("nok").isNull() & (F.col("local") != 0), F.col("local")))
-        .alias("unconverted_local_value"))
+        .alias("unconverted_local_value"),
+        F.sum("lump_nok").alias("lump_sum_nok"),
+        F.sum(F.when(F.col("lump_nok").isNull() & (F.col("lump_local") != 0), F.col("lump_local")))
+        .alias("unconverted_lump_sums"))
         .orderBy("date"))
 
 
