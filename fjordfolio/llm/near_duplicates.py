@@ -5,8 +5,10 @@
    falls on a random part of the signature, and a part keeps the shingle that
    came first. Two texts agree in a part with the probability Jaccard
    similarity of their weighted shingles. A shingle stops once it is later
-   than every part's first arrival.
-2. Parts are hashed in bands. Texts that share a band are compared with the
+   than every part's first arrival. A second signature gives all shingles the
+   same weight, as a repeated line would else keep texts apart whose shingle
+   sets are alike.
+2. Parts of both are hashed in bands. Texts that share a band are compared with the
    text of it that shares most bands with others, so that a group of copies
    costs one comparison per copy and band at most.
 3. Compared texts are linked if their shingle sets' Jaccard similarity is high
@@ -47,13 +49,32 @@ def shingles(words: w.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(found)
 
 
-def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> np.ndarray:
-    """For each of `count` texts the shingle that comes first in each part; 0 for texts without any."""
+def _distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's distinct shingles, and how often each occurs in it."""
     seeds = w.mixed(hashes + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     _, one, times = np.unique(seeds, return_index=True, return_counts=True)
-    texts, hashes = texts[one], hashes[one]
-    pace = 1 / (1 + np.log(times))
-    came = np.zeros(len(one))
+    return texts[one], hashes[one], times
+
+
+def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> np.ndarray:
+    """For each of `count` texts the shingle that comes first in each part; 0 for texts without any."""
+    texts, hashes, times = _distinct(texts, hashes)
+    return _first_arrivals(texts, hashes, 1 + np.log(times), count, parts)
+
+
+def signatures_both_ways(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """`signatures`, and the same with equal weights; they differ only for texts that repeat a shingle."""
+    texts, hashes, times = _distinct(texts, hashes)
+    weighted = _first_arrivals(texts, hashes, 1 + np.log(times), count, parts)
+    repeats = np.bincount(texts[times > 1], minlength=count) > 0
+    on = repeats[texts]
+    equal = _first_arrivals(texts[on], hashes[on], np.ones(on.sum()), count, parts)
+    return weighted, np.where(repeats[:, None], equal, weighted)
+
+
+def _first_arrivals(texts: np.ndarray, hashes: np.ndarray, weights: np.ndarray, count: int, parts: int) -> np.ndarray:
+    pace = 1 / weights
+    came = np.zeros(len(texts))
     first = np.full(count * parts, np.inf)
     chosen = np.zeros(count * parts, np.uint64)
     arrivals = hashes.copy()
@@ -71,26 +92,35 @@ def signatures(texts: np.ndarray, hashes: np.ndarray, count: int, parts: int) ->
 
 
 def _signed(documents: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, a key that texts with the same words share, and a hash per band; texts without words are left out."""
+    """doc_id, a key that texts with the same words share, and hashes of bands; texts without words are left out.
+
+    A band has one hash, or two if the text's two signatures differ in it.
+    """
+
+    def hashed(signed: np.ndarray) -> np.ndarray:
+        signed = signed.reshape(len(signed), bands, rows)
+        hashes = np.arange(bands, dtype=np.uint64)[None, :].repeat(len(signed), 0)
+        for k in range(rows):
+            hashes = w.mixed(hashes + signed[:, :, k])
+        return hashes
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.chunks(batch, "text"):
                 words = w.split(part.column("text"), w.FOLDED_WORDS)
-                signed = signatures(*shingles(words, size), part.num_rows, bands * rows)
-                signed = signed.reshape(part.num_rows, bands, rows)
-                hashes = np.arange(bands, dtype=np.uint64)[None, :].repeat(part.num_rows, 0)
-                for k in range(rows):
-                    hashes = w.mixed(hashes + signed[:, :, k])
                 some = np.flatnonzero(words.count)
+                both = signatures_both_ways(*shingles(words, size), part.num_rows, bands * rows)
+                weighted, equal = (hashed(signed[some]) for signed in both)
+                hashes = np.hstack([weighted, equal])
+                kept = np.hstack([np.ones_like(weighted, bool), weighted != equal])
                 cuts = words.first.tolist()
                 keys = [hashlib.blake2b(words.hash[cuts[k] : cuts[k + 1]].tobytes(), digest_size=16).digest() for k in some]
-                flat = pa.array(hashes[some].ravel().view(np.int64))
+                ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
                 yield pa.record_batch(
                     {
                         "doc_id": part.column("doc_id").cast(pa.int64()).take(pa.array(some)),
                         "key": pa.array(keys, pa.binary()),
-                        "bands": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * bands, flat),
+                        "bands": pa.ListArray.from_arrays(ends, pa.array(hashes[kept].view(np.int64))),
                     }
                 )
 
@@ -246,7 +276,8 @@ def duplicate_classes(
 
     Words are lower-cased runs of letters and digits, shingles `size` of them.
     Texts with a similarity of `least` share a band in all but about one of
-    10,000 cases with the given `bands` of `rows` parts. Returns doc_id,
+    10,000 cases with the given `bands` of `rows` parts, however often their
+    shingles occur. Returns doc_id,
     class_id, the smallest doc_id of the class, and text_id, the smallest one
     with exactly the same words. Documents without words, NULL texts among
     them, are classes of their own. Texts of under `size` words are duplicates

@@ -75,6 +75,17 @@ def test_texts_far_from_the_most_connected_one_still_find_their_links(spark):
     assert {row.doc_id: row.class_id for row in near.duplicate_classes(frame).collect()} == expected
 
 
+def test_copies_that_differ_by_a_repeated_line_are_linked(spark):
+    # Posts made up for the test: each pair has one text, and under it two signature lines, repeated 30 times.
+    texts = []
+    for pair in range(20):
+        body = [f"p{pair}w{k}" for k in range(420)]
+        texts += [" ".join(body + [f"{side}{pair}s{k}" for k in range(40)] * 30) for side in "ab"]
+    assert all(alike(shingle_set(one), shingle_set(other)) for one, other in zip(texts[::2], texts[1::2], strict=True))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in near.duplicate_classes(frame).collect()} == {k: k - k % 2 for k in range(40)}
+
+
 def test_signatures_estimate_the_probability_jaccard_similarity():
     shared = " ".join(f"s{k}" for k in range(60))
     one, other = shared + " x" * 30, shared + " " + " ".join(f"t{k}" for k in range(20))
