@@ -160,7 +160,15 @@ def languages(documents: DataFrame, *, per_language: int = 500) -> DataFrame:
 
 
 def with_language(documents: DataFrame, *, per_language: int = 500) -> DataFrame:
-    """`documents` with all their columns, less those whose text has no language."""
+    """`documents` with all their columns, less those whose text has no language.
+
+    Texts without a letter, and NULL, have none. If no language can be learned,
+    all other texts are kept.
+    """
     model = train_languages(documents.filter(~held_out(F.col("doc_id"))), per_language=per_language)
-    kept = lambda rows, language, _: rows.filter(pa.array(language != UNKNOWN, pa.bool_()))
-    return documents if model is None else _predicted(documents, model, documents.schema, kept)
+    learned = model is not None
+
+    def kept(rows: pa.RecordBatch, language: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+        return rows.filter(pa.array(language != UNKNOWN if learned else _has_letter(rows.column("text")), pa.bool_()))
+
+    return _predicted(documents, model, documents.schema, kept)

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fjordfolio.llm.language import languages, with_language
 from fjordfolio.llm.toxicity import toxicity
@@ -53,6 +54,8 @@ def test_languages_of_texts_held_out(documents, texts):
 def test_languages_without_labels_or_rows(documents):
     assert {row.lang_pred for row in languages(documents.filter("lang is null")).collect()} == {"und"}
     assert languages(documents.limit(0)).count() == 0
+    kept = with_language(documents.filter("lang is null or doc_id > 600").withColumn("lang", F.lit(None).cast("string")))
+    assert {row.doc_id for row in kept.collect()} == {*range(0, 600, 7), 604}
 
 
 def test_toxicity_of_unlabelled_texts(spark, documents, texts):
