@@ -13,6 +13,7 @@ from fjordfolio.llm import (
     packing,
     pages,
     repeats,
+    spans,
     token_files,
     toxicity,
     vectors,
@@ -46,6 +47,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeats_report(table(spark, folder, "documents"), size=13)
 
 
+def repeated_byte_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every run of 200 bytes that also stands elsewhere goes."""
+    return spans.spans_report(table(spark, folder, "documents"), size=200)
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, at a five-word shingle similarity of 0.8."""
     return near_duplicates.duplicate_classes(table(spark, folder, "documents"), size=5, least=0.8)
