@@ -31,6 +31,8 @@ from fjordfolio.llm.suffixes import repeated_starts
 
 #: Starts looked at together; bounds the memory for long texts.
 STEP = 1 << 19
+#: Groups that are joined apart from the others, at most.
+MOST_HEAVY = 5000
 PLACE = "start long, starts long"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -99,10 +101,16 @@ def stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    """Those of `rows` whose anchor and content stand at several places; `copies` counts a row's own."""
-    several = rows.groupBy("anchor", "content").agg(F.sum("copies").alias("all")).filter("all > 1").drop("all")
-    return rows.filter("copies = 1").join(several, ["anchor", "content"]).select("doc", "kind", "start", "starts")
+def _matched(rows: DataFrame, groups: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
+    """Inner join of `rows` with one row per group, where `weight` of all `total` rows are in a group.
+
+    At most MOST_HEAVY groups can have more than their share, so these are
+    broadcast, and no task gets all rows of a large group.
+    """
+    heavy = F.broadcast(groups.filter(F.col(weight) * MOST_HEAVY > total).withColumn("heavy", F.lit(True)))
+    marked = rows.join(heavy, keys, "left")
+    light = marked.filter("heavy is null").select(*rows.columns).join(groups.filter(F.col(weight) * MOST_HEAVY <= total), keys)
+    return marked.filter("heavy").drop("heavy").unionByName(light)
 
 
 def repeated_spans(documents: DataFrame, *, size: int = 200, most_contents: int = 2000, bucket_stretches: int = 8000) -> DataFrame:
@@ -138,16 +146,19 @@ def repeated_spans(documents: DataFrame, *, size: int = 200, most_contents: int
                 )
 
     found = saved(texts.mapInArrow(cut, f"doc long, kind long, anchor long, content long, {PLACE}"), "stretches")
+    total = found.count()
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("all")).filter("all > 1")
+    shared = saved(_matched(found, anchors, ["anchor"], "all", total).drop("all"), "shared-stretches")
     # All four come from one and the same row.
     one = [F.first(name).alias(name) for name in ("doc", "kind", "start", "starts")]
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *one)
+    contents = saved(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *one), "stretch-contents")
+    settled = _matched(
+        shared, contents.filter("copies > 1").select("anchor", "content", "copies"), ["anchor", "content"], "copies", total
+    )
     several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).filter("contents > 1")
-    unsettled = contents.join(several, "anchor")
+    unsettled = _matched(contents, several, ["anchor"], "contents", total)
 
-    def with_texts(places: DataFrame, fields: list[str]) -> DataFrame:
-        return _with_lists(texts, places, fields)
-
-    buckets = found.count() // bucket_stretches + 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = total // bucket_stretches + 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     few = unsettled.filter(F.col("contents") <= most_contents)
     few = few.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
 
@@ -187,7 +198,7 @@ def repeated_spans(documents: DataFrame, *, size: int = 200, most_contents: int
             }
         )
 
-    cuts = with_texts(few, ["start", "starts", "copies", "bucket"]).mapInArrow(
+    cuts = _with_lists(texts, few, ["start", "starts", "copies", "bucket"]).mapInArrow(
         pieces, f"bucket long, copies long, doc long, kind long, {PLACE}, bytes binary"
     )
     compared = cuts.groupBy("bucket").applyInArrow(compare, f"doc long, kind long, {PLACE}")
@@ -216,10 +227,15 @@ def repeated_spans(documents: DataFrame, *, size: int = 200, most_contents: int
                         }
                     )
 
-    many = with_texts(unsettled.filter(F.col("contents") > most_contents), ["start", "starts", "copies", "anchor"])
-    counted = _settled(many.mapInArrow(singly, f"doc long, kind long, anchor long, content long, {PLACE}, copies long"))
+    many = _with_lists(
+        texts, unsettled.filter(F.col("contents") > most_contents), ["start", "starts", "copies", "anchor"]
+    )
+    strings = many.mapInArrow(singly, f"doc long, kind long, anchor long, content long, {PLACE}, copies long")
+    again = strings.groupBy("anchor", "content").agg(F.sum("copies").alias("all")).filter("all > 1")
+    counted = _matched(strings.filter("copies = 1").drop("copies"), again, ["anchor", "content"], "all", total * size)
 
-    places = _settled(found.withColumn("copies", F.lit(1).cast("long"))).union(compared).union(counted)
+    place = ["doc", "kind", "start", "starts"]
+    places = settled.select(*place).union(compared).union(counted.select(*place))
     key, kind, spans = (free_name(documents, name) for name in ("_doc", "_kind", "spans"))
     joined = _merged(places, size).select(F.col("doc").alias(key), F.col("kind").alias(kind), F.col("spans").alias(spans))
     same = documents["doc_id"].cast("long").eqNullSafe(joined[key]) & (F.xxhash64(documents["text"]) == joined[kind])
