@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordfolio.llm import (
+    codes,
     decontamination,
     language,
     licenses,
     near_duplicates,
+    negatives,
     packing,
     pages,
     repeats,
@@ -72,6 +76,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector.
+
+    Every seventh vector gets the next of the ten labels first, so that some near
+    vectors differ in label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four bytes for every vector, the squared error of each, and the sum of errors by label.
+
+    `codebooks_sha256` is the hash of all entries' components, to tell codebooks apart.
+    """
+    rows, books = codes.compressed_vectors(table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    entries = ",".join(str(x) for book in books for x in book.entries.ravel())
+    sums = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(sums, rows["label"].eqNullSafe(sums["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled ones."""
     return toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
