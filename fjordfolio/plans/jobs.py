@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fjordfolio import __version__
 from fjordfolio.operators import checks, fx, ledger, portfolio, prices
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
+from fjordfolio.sources.sheet_csv import read_csv_exports
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
                                       warehouse_dir, write_table)
 from fjordfolio.sources.tables import read_table
@@ -105,6 +106,12 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
     return new_ledger
 
 
+def import_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all sheet exports that lie under ``csv_dir`` as CSV files to the raw export table."""
+    out = out_dir or new_run_dir(spark, "import_csv_exports")
+    return write_table(read_csv_exports(spark, csv_dir), f"{out}/ledger_export.parquet")
+
+
 PROGRESS = "export_id bigint, started_from string, outcome string, ledger_path string"
 
 

@@ -1,11 +1,10 @@
-"""Readers for the warehouse tables and for raw sheet exports."""
+"""Readers for the warehouse tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fjordfolio.sources.schemas import LEDGER_CELLS, LEDGER_EXPORT, SCHEMAS
+from fjordfolio.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,21 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema is fixed up front and callers only select what they use.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_sheet_csv(spark: SparkSession, path: str, export_id: int,
-                   exported_at: str) -> DataFrame:
-    """Read a folder of CSV files saved from the sheet as one export, every cell as text.
-
-    The header row names the nine ledger cells; quoted cells may span lines.
-    A CSV file carries no sheet row numbers, so ``row_no`` is NULL.
-    """
-    text = ", ".join(f"`{c}` string" for c in LEDGER_CELLS)
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').schema(text).csv(path))
-    return raw.select(
-        F.lit(export_id).cast("bigint").alias("export_id"),
-        F.lit(exported_at).cast("timestamp").alias("exported_at"),
-        F.lit(None).cast("bigint").alias("row_no"),
-        *LEDGER_CELLS,
-    ).select([f.name for f in LEDGER_EXPORT.fields])

@@ -7,35 +7,66 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from fjordfolio.operators import ledger as L
+from fjordfolio.plans import jobs
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sinks import append_rows, table_exists, write_table
-from fjordfolio.sources.tables import read_sheet_csv, read_table
+from fjordfolio.sources.tables import read_table
+
+
+# Cells made up for the test, with all that a CSV file has to quote.
+SHEET = [
+    ["2025/1/2", " Alpha ", "A1", "10.5", "USD", "3", "growth", "line one\nline two", "1"],
+    ["2025/01/03", "북음미디어\u3000", "", "1,234.50", "NOK", "7.5", "pension", 'said "hi"', ""],
+    [""] * 9,
+    ["2025/6/31", "Beta", "B1", "5", "", "1", '"', '\r\n,"\n\n"",\\"', "x\\"],
+    ["2025/6/30", "\ttab", "\\n", "5", "NOK", "1", "a\r", "\n", "\u00a0"],
+    ["2025/6/30", "\ttab", "\\n", "5", "NOK", "1", "a\r", "\n", "\u00a0"],
+]
 
 
-def test_sheet_csv_round_trip(spark):
-    rows = [
-        ["2025/1/2", " Alpha ", "A1", "10.5", "USD", "3", "growth", "line one\nline two", "1"],
-        ["2025/01/03", "북음미디어　", "", "1,234.50", "NOK", "7.5", "pension", 'said "hi"', ""],
-        ["2025/6/31", "Beta", "B1", "5", "", "1", "", "", "x"],
-    ]
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("block", ["128m", "16"])
+def test_sheet_csv_round_trip(spark, ending, block):
     folder = Path(tempfile.mkdtemp(prefix="sheet-csv-"))
-    with open(folder / "export.csv", "w", newline="", encoding="utf-8") as f:
-        w = csv.writer(f, quoting=csv.QUOTE_ALL)
-        w.writerow(LEDGER_CELLS)
-        w.writerows(rows)
-    ex = read_sheet_csv(spark, str(folder), export_id=7, exported_at="2025-02-01 00:00:00")
-    assert [(f.name, f.dataType) for f in ex.schema] == \
-        [(f.name, f.dataType) for f in SCHEMAS["ledger_export"]]
-    got = sorted(tuple(r[c] for c in LEDGER_CELLS) for r in ex.collect())
-    want = sorted(tuple(c if c != "" else None for c in r) for r in rows)
-    assert got == want
-    parsed = {r["asset_id"]: r for r in L.parse_ledger_export(ex).collect()}
+    for export_id, rows in ((7, SHEET), (8, SHEET[::-1] * 3), (9, [])):
+        path = folder / f"export_id={export_id}" / "exported_at=2025-02-01 10%3A00%3A00.000001"
+        path.mkdir(parents=True)
+        with open(path / "export.csv", "w", newline="", encoding="utf-8-sig" if export_id == 8 else "utf-8") as f:
+            writer = csv.writer(f, lineterminator=ending)
+            writer.writerow(LEDGER_CELLS)
+            writer.writerows(rows)
+    old = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in old:
+        spark.conf.set(key, block)
+    try:
+        ex = jobs.import_csv_exports(spark, str(folder))
+        assert ex.schema == SCHEMAS["ledger_export"]
+        got = ex.orderBy("export_id", "row_no").collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    time = dt.datetime(2025, 2, 1, 10, 0, 0, 1)
+    want = [(export_id, time, k + 2, *(cell or None for cell in row))
+            for export_id, rows in ((7, SHEET), (8, SHEET[::-1] * 3)) for k, row in enumerate(rows)]
+    utc = lambda row: (row[0], row[1].astimezone(dt.timezone.utc).replace(tzinfo=None), *row[2:])
+    assert [utc(row) for row in got] == want
+    parsed = {r["asset_id"]: r for r in L.parse_ledger_export(ex.where("export_id = 7")).collect()}
     assert parsed["A1"]["valid"] and parsed["A1"]["asset_name"] == "Alpha"
     assert parsed["A1"]["strategy_details"] == "line one\nline two"
     assert parsed["B1"]["valid"] is False and parsed["B1"]["date"] is None
 
 
+def test_a_csv_file_with_other_columns_is_refused(spark):
+    folder = Path(tempfile.mkdtemp(prefix="sheet-csv-")) / "export_id=1" / "exported_at=2025-02-01"
+    folder.mkdir(parents=True)
+    (folder / "export.csv").write_text("date,price\n2025/1/1,3\n")
+    with pytest.raises(Exception, match="must name the nine cells"):
+        jobs.import_csv_exports(spark, str(folder.parent.parent))
+
+
 def test_table_write_append_and_read_back(spark, data_root):
     fx = read_table(spark, str(data_root / "sf0.001"), "fx_rates")
     target = str(Path(tempfile.mkdtemp(prefix="sink-")) / "fx_rates")
