@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fjordfolio.operators import checks, fx, income, ledger, portfolio, prices, reports
+from fjordfolio.operators import checks, fx, income, ledger, portfolio, prices, repairs, reports, returns
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
@@ -353,6 +353,26 @@ def refresh_instrument_prices(spark: SparkSession, d: str) -> DataFrame:
     return jobs.refresh_instrument_prices(spark, d)
 
 
+def annual_return_by_instrument(spark: SparkSession, d: str) -> DataFrame:
+    return returns.annual_return_by_instrument(_t(spark, d, "ledger"), _t(spark, d, "fx_rates"),
+                                               _t(spark, d, "instruments"))
+
+
+def holding_periods(spark: SparkSession, d: str) -> DataFrame:
+    return returns.holding_periods(_t(spark, d, "ledger"), _t(spark, d, "instruments"), _t(spark, d, "daily_closes"))
+
+
+# ---------------------------------------------------------------- repairs of the sheet
+
+def orphan_name_suggestions(spark: SparkSession, d: str) -> DataFrame:
+    return repairs.orphan_name_suggestions(_t(spark, d, "ledger"), _t(spark, d, "instruments"),
+                                           _t(spark, d, "strategies"))
+
+
+def near_repeat_trades(spark: SparkSession, d: str) -> DataFrame:
+    return repairs.near_repeat_trades(_t(spark, d, "ledger"))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, d: str, job: str) -> tuple[str, str]:
