@@ -68,27 +68,24 @@ def build_portfolio_reports(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- ledger loads
 
-def _load_parsed(stored: DataFrame, parsed: DataFrame, work_dir: str) -> tuple[DataFrame, str]:
-    """Load one export's parsed rows into ``stored``; returns (ledger, outcome).
+def _changes_to_load(stored: DataFrame, parsed: DataFrame, path: str) -> tuple[DataFrame | None, str]:
+    """What one export's parsed rows change, written to ``path``, or None with the reason.
 
     The load decision comes first, from one-row counts, so a rejected or
-    unchanged export writes nothing.  Otherwise the changed rows are written
-    to a staging table, which the merge reads; the write cuts lineage so a
-    lost executor costs a re-read.
+    unchanged export writes nothing. The write cuts lineage, so a lost executor
+    costs a re-read.
     """
     changes = ledger.changed_rows(parsed.where(F.col("parses")), stored) \
         .select("export_id", "row_no", *LEDGER_CELLS).persist()
     try:
         decision = ledger.load_blockers(parsed, changes).first()
         if decision["n_unparsable"] or decision["n_incomplete"]:
-            return stored, "rejected"
+            return None, "rejected"
         if not decision["n_changes"]:
-            return stored, "unchanged"
-        staged = write_table(changes, f"{work_dir}/staged_changes")
+            return None, "unchanged"
+        return write_table(changes, path), "merged"
     finally:
         changes.unpersist()
-    merged = ledger.merge_ledger(stored, staged)
-    return write_table(merged, f"{work_dir}/ledger"), "merged"
 
 
 def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | None = None,
@@ -102,8 +99,14 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
     work = out_dir or new_run_dir(spark, "ingest_ledger_export")
     parsed = ledger.parsed_export(ledger.export_rows(export, export_id))
-    new_ledger, _ = _load_parsed(stored, parsed, work)
-    return new_ledger
+    changes, _ = _changes_to_load(stored, parsed, f"{work}/staged_changes")
+    if changes is None:
+        return stored
+    # The stored rows are joined once and written with a mark on those that changes met.
+    # The marks then tell which changes are new trades, and these go to the same table.
+    updated = write_table(ledger.updated_rows(stored, changes), f"{work}/ledger")
+    append_rows(ledger.inserted_rows(updated, changes).withColumn("held", F.lit(False)), f"{work}/ledger")
+    return spark.read.schema(SCHEMAS["ledger"]).parquet(f"{work}/ledger")
 
 
 def import_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,7 +115,7 @@ def import_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None =
     return write_table(read_csv_exports(spark, csv_dir), f"{out}/ledger_export.parquet")
 
 
-PROGRESS = "export_id bigint, started_from string, outcome string, ledger_path string"
+PROGRESS = "started_from string, exports string, step bigint, outcome string, path string"
 
 
 def _content_mark(table: DataFrame) -> str:
@@ -124,50 +127,84 @@ def _content_mark(table: DataFrame) -> str:
 def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every export to the stored ledger in export time order, resumably.
 
-    The exports still to apply are parsed once into a staging table with
-    one folder per export, so each step reads only its own export's folder.  Each step
-    writes its ledger to its own folder and then appends one row to a
-    progress log, with the ledger that the step started from.  A restarted job
-    takes over the finished steps from the first on, as long as each started from
-    the ledger that the one before left.  So an export that arrives late, or a
-    change of the stored ledger, redoes the steps after it.  The loop is over
+    Exports repeat most of the ledger, so the trades for which any of them differs
+    from it are set apart first. Only these few go from one export to the next; all
+    other rows are joined and written once, at the end, whatever the number of exports.
+
+    A progress log has a row for each finished step of each batch of exports, and for
+    the ledger that the batch started from. A restarted job goes on after the last
+    finished step. Later on, finished batches count as long as they started from the
+    same ledger and no export has come between them. So an export that arrives late,
+    or a change of the stored ledger, redoes what comes after it. The loop is over
     exports (a short list of ids), never over data rows.
     """
     state = (state_dir or f"{warehouse_dir(spark)}/apply_all_exports/{folder_key(data_dir)}")
     progress = f"{state}/_progress"
     export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
-    order = [r["export_id"] for r in
-             ledger.export_order(export).orderBy("exported_at", "export_id").collect()]
-    start = _content_mark(stored)
-    done: dict[tuple[int, str], tuple[str, str]] = {}
+    todo = [str(r["export_id"]) for r in
+            ledger.export_order(export).orderBy("exported_at", "export_id").collect()]
+    done: dict[tuple[str, str], dict[int, tuple[str, str]]] = {}
     if table_exists(spark, progress):
-        done = {(r["export_id"], r["started_from"]): (r["outcome"], r["ledger_path"])
-                for r in spark.read.parquet(progress).collect()}
-    ledger_path = start  # until a step has written a ledger: the stored one
-    todo = list(order)
-    while todo and (todo[0], ledger_path) in done:
-        ledger_path = done[todo.pop(0), ledger_path][1]
-    parsed_all = None
-    if todo:
-        # One parse pass over the exports still to apply, into a folder of this
-        # run's own, one sub-folder per export.
-        run = new_run_dir(spark, "parsed").rsplit("/", 1)[-1]
-        parsed_all = write_table(
-            ledger.parsed_export(export.where(F.col("export_id").isin(todo))),
-            f"{state}/parsed/{run}", partition_by=["export_id"])
-    current = stored
-    if ledger_path != start:
-        current = spark.read.schema(SCHEMAS["ledger"]).parquet(ledger_path)
-    for export_id in todo:
-        started_from = ledger_path
-        step_dir = f"{state}/{run}/export-{export_id}"
-        rows = parsed_all.where(F.col("export_id") == F.lit(export_id))
-        current, outcome = _load_parsed(current, rows, step_dir)
-        if outcome == "merged":
-            ledger_path = f"{step_dir}/ledger"
-        append_rows(spark.createDataFrame([(export_id, started_from, outcome, ledger_path)], PROGRESS),
-                    progress)
-    return current.select(*LEDGER_CELLS)
+        for r in spark.read.schema(PROGRESS).parquet(progress).collect():
+            done.setdefault((r["started_from"], r["exports"]), {})[r["step"]] = (r["outcome"], r["path"])
+
+    started_from, current = _content_mark(stored), stored
+    batches = {key: steps[PUBLISHED][1] for key, steps in done.items() if PUBLISHED in steps}
+    while todo:
+        prefixes = [n for n in range(len(todo), 0, -1) if (started_from, ",".join(todo[:n])) in batches]
+        if not prefixes:
+            break
+        started_from = batches[started_from, ",".join(todo[:prefixes[0]])]
+        current = spark.read.schema(SCHEMAS["ledger"]).parquet(started_from)
+        todo = todo[prefixes[0]:]
+    if not todo:
+        return current.select(*LEDGER_CELLS)
+
+    steps = done.get((started_from, ",".join(todo)), {})
+    run = f"{state}/{new_run_dir(spark, 'batch').rsplit('/', 1)[-1]}"
+
+    def log(step: int, outcome: str, path: str) -> None:
+        append_rows(spark.createDataFrame([(started_from, ",".join(todo), step, outcome, path)], PROGRESS), progress)
+
+    if STAGED not in steps:
+        _stage_changed_trades(export.where(F.col("export_id").isin([int(x) for x in todo])), current, run)
+        log(STAGED, "staged", run)
+    staged = steps.get(STAGED, ("", run))[1]
+    part_path = f"{staged}/ledger_part"
+    for step, export_id in enumerate(todo):
+        if step in steps:
+            part_path = steps[step][1]
+            continue
+        part = spark.read.schema(SCHEMAS["ledger"]).parquet(part_path)
+        rows = spark.read.parquet(f"{staged}/rows").where(F.col("export_id") == F.lit(int(export_id)))
+        changes, outcome = _changes_to_load(part, rows, f"{run}/export-{export_id}/staged_changes")
+        if changes is not None:
+            part_path = f"{run}/export-{export_id}/ledger_part"
+            write_table(ledger.merge_ledger(part, changes), part_path)
+        log(step, outcome, part_path)
+    others = ledger.of_trades(current.select(*LEDGER_CELLS), spark.read.parquet(f"{staged}/trades"), "left_anti")
+    part = spark.read.schema(SCHEMAS["ledger"]).parquet(part_path)
+    published = write_table(others.unionByName(part), f"{run}/ledger")
+    log(PUBLISHED, "published", f"{run}/ledger")
+    return published
+
+
+# Steps of a batch before its first export and after its last one.
+STAGED, PUBLISHED = -1, 1_000_000_000
+
+
+def _stage_changed_trades(export: DataFrame, stored: DataFrame, path: str) -> None:
+    """Write what the exports change: the trades, their stored rows and their export rows.
+
+    Rows that do not parse are kept with the export rows, as they stop their export.
+    So are rows without a name, which always count as new. Exports are parsed once.
+    """
+    parsed = write_table(ledger.parsed_export(export), f"{path}/parsed", partition_by=["export_id"])
+    trades = write_table(ledger.changed_trades(parsed.where(F.col("parses")), stored), f"{path}/trades")
+    write_table(ledger.of_trades(stored.select(*LEDGER_CELLS), trades, "left_semi"), f"{path}/ledger_part")
+    plain = F.col("parses") & F.col("asset_name").isNotNull()
+    rows = ledger.of_trades(parsed.where(plain), trades, "left_semi").unionByName(parsed.where(~plain))
+    write_table(rows, f"{path}/rows", partition_by=["export_id"])
 
 
 def ledger_parse_errors(spark: SparkSession, data_dir: str,

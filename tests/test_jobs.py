@@ -79,15 +79,30 @@ def test_apply_all_exports_redoes_only_unfinished_steps(spark, data_root):
     d = str(data_root / "sf0.001")
     full_state = tempfile.mkdtemp(prefix="apply-full-")
     full = jobs.apply_all_exports(spark, d, state_dir=full_state)
-    log = spark.read.parquet(f"{full_state}/_progress").orderBy("export_id").collect()
-    assert len(log) >= 2
-    # A stop right after the first step: its progress row is all that was logged.
+    log = spark.read.parquet(f"{full_state}/_progress").orderBy("step").collect()
+    assert len(log) >= 4 and log[0]["outcome"] == "staged" and log[-1]["outcome"] == "published"
+    # A stop right after the first export: the log ends with its row.
     cut_state = tempfile.mkdtemp(prefix="apply-stopped-")
-    spark.createDataFrame(log[:1], jobs.PROGRESS).write.parquet(f"{cut_state}/_progress")
+    spark.createDataFrame(log[:2], jobs.PROGRESS).write.parquet(f"{cut_state}/_progress")
     resumed = jobs.apply_all_exports(spark, d, state_dir=cut_state)
     assert diff_frames(resumed.toPandas(), full.toPandas()) is None
-    redone = {r["export_id"] for r in spark.read.parquet(f"{cut_state}/_progress").collect()}
-    assert redone == {r["export_id"] for r in log}
+    redone = spark.read.parquet(f"{cut_state}/_progress").orderBy("step").collect()
+    assert [r["step"] for r in redone] == [r["step"] for r in log]
+    # Nothing is left to do, so nothing more is written.
+    jobs.apply_all_exports(spark, d, state_dir=cut_state)
+    assert spark.read.parquet(f"{cut_state}/_progress").count() == len(log)
+
+
+def test_apply_all_exports_equals_loading_them_one_by_one(spark, data_root):
+    d = str(data_root / "sf0.001")
+    export, stored = read_table(spark, d, "ledger_export"), read_table(spark, d, "ledger")
+    for row in export.groupBy("export_id").agg({"exported_at": "max"}).orderBy("max(exported_at)", "export_id").collect():
+        work = Path(tempfile.mkdtemp(prefix="one-by-one-"))
+        export.where(export.export_id == row["export_id"]).write.parquet(str(work / "ledger_export.parquet"))
+        stored.write.parquet(str(work / "ledger.parquet"))
+        stored = jobs.ingest_ledger_export(spark, str(work), out_dir=str(work / "out"))
+    together = jobs.apply_all_exports(spark, d, state_dir=tempfile.mkdtemp(prefix="together-"))
+    assert diff_frames(together.toPandas(), stored.select(*together.columns).toPandas()) is None
 
 
 def test_unchanged_export_writes_nothing(spark, data_root):
