@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from fjordfolio.llm import words as w
 
+# What may follow "<". A tag's attributes come apart, as their quotes decide where it ends.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"
+    r"|<(?P<other>[!?/])",
     re.IGNORECASE | re.DOTALL,
 )
+REST = re.compile(r"(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[,.;:!?，。；：！？、]")
 
@@ -40,12 +42,17 @@ INLINE = frozenset(
 CONTAINERS = frozenset("html body main article section div td center".split())
 ASIDE = frozenset("head nav footer aside form button select dialog menu svg object".split())
 
-#: Words in an element's class, id or role that mark it as something beside the article.
+#: Words that mark an element as something beside the article, if its class, id or role has
+#: one of them and nothing else but words of layout.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal "
     "nav navbar navigation newsletter notice notices pagination popup promo related reply replies share sidebar social "
     "sponsor sponsored subscribe toolbar".split()
 )
+LAYOUT_NAMES = frozenset(
+    "article articles area bar block bottom box button buttons container content form global header inner item items left link "
+    "links list main outer page panel post posts right section signup site slot text top unit widget wrap wrapper".split()
+)
 
 #: A node passes if its fused ratio is at least this share of the page's standard deviation.
 LEAST_SPREAD = 0.5
@@ -54,60 +61,106 @@ LEAST_SPREAD = 0.5
 ARTICLES = frozenset(("article", "main"))
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Element:
+    """An element, with a number for its tag path and its nearest container.
+
+    `open` counts the tags open in a container, up to the next container in it.
+    """
+
     tag: str
-    path: str
+    path: int
     parent: Element | None
     aside: bool
+    in_article: bool = False
+    scope: Element | None = None
+    open: dict[str, int] | None = None
     passed: int = 0
-    inside: list[Element] = field(default_factory=list)
 
 
-def _opened(tag: str, rest: str, parent: Element) -> Element:
-    names = {x.lower() for found in NAMES.findall(rest) for name in found for x in re.split(r"[^A-Za-z]+", name)}
-    own = tag in ("html", "body", "main", "article")
-    # A header within an article is its headline; elsewhere it is the site's.
-    site_header = tag == "header" and "/article" not in parent.path and "/main" not in parent.path
-    aside = parent.aside or tag in ASIDE or site_header or (not own and bool(names & ASIDE_NAMES))
-    element = Element(tag, f"{parent.path}/{tag}", parent, aside)
-    parent.inside.append(element)
-    return element
+def _is_aside(rest: str) -> bool:
+    """Whether a class, id or role says that the element isn't part of the article."""
+    for found in NAMES.findall(rest):
+        for name in " ".join(found).split():
+            parts = {x for x in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if x}
+            if parts & ASIDE_NAMES and parts <= ASIDE_NAMES | LAYOUT_NAMES:
+                return True
+    return False
+
 
+class Page:
+    """A page's elements in order, and its text nodes; a node of one space stands where a block begins or ends.
 
-def _closed(open_: Element, tag: str) -> Element:
-    """The open element once `tag` has ended, or `open_` where no such tag is open."""
-    at: Element | None = open_
-    while at is not None and at.tag != tag:
-        if at.tag in CONTAINERS and tag in INLINE | {"p"}:
+    Time and memory grow with the length of the page, whatever its markup.
+    """
+
+    def __init__(self, html: str) -> None:
+        root = Element("", 0, None, False)
+        root.scope = root
+        self.elements, self.nodes = [root], []
+        self._paths: dict[tuple[int, str], int] = {}
+        self._open: dict[str, int] = {}
+        self._read(html, root)
+
+    def _read(self, html: str, open_: Element) -> None:
+        at, last, quoted = 0, html.rfind(">"), True
+        while found := MARKUP.search(html, at):
+            tag, end = (found["tag"] or "").lower(), found.end()
+            stop = end
+            if tag or found["other"]:
+                if end > last:
+                    break
+                rest = REST.match(html, end) if tag and quoted else None
+                if rest is None:
+                    # Where a quote is open to the end of the page, quotes no longer tell anything.
+                    quoted = quoted and not tag
+                    stop = html.index(">", end) + 1
+                else:
+                    stop = rest.end()
+            if found.start() > at and not open_.aside:
+                self.nodes.append((open_, unescape(html[at : found.start()])))
+            at = stop
+            if not tag:
+                continue
+            if tag not in INLINE:
+                self.nodes.append((open_, " "))
+            if found["end"]:
+                open_ = self._closed(open_, tag)
+            elif tag not in EMPTY:
+                if tag == "p" or (tag == "li" and open_.tag == "li"):
+                    open_ = self._closed(open_, tag)
+                open_ = self._opened(tag, html[end : at - 1], open_)
+        if at < len(html) and not open_.aside:
+            self.nodes.append((open_, unescape(html[at:])))
+
+    def _opened(self, tag: str, rest: str, parent: Element) -> Element:
+        own = tag in ("html", "body", "main", "article")
+        # A header within an article is its headline; elsewhere it is the site's.
+        site_header = tag == "header" and not parent.in_article
+        aside = parent.aside or tag in ASIDE or site_header or (not own and rest != "" and _is_aside(rest))
+        path = self._paths.setdefault((parent.path, tag), len(self._paths) + 1)
+        element = Element(tag, path, parent, aside, parent.in_article or tag in ARTICLES)
+        element.scope = element if tag in CONTAINERS else parent.scope
+        self.elements.append(element)
+        self._open[tag] = self._open.get(tag, 0) + 1
+        if element.scope is not element:
+            element.scope.open = element.scope.open or {}
+            element.scope.open[tag] = element.scope.open.get(tag, 0) + 1
+        return element
+
+    def _closed(self, open_: Element, tag: str) -> Element:
+        """The open element once `tag` has ended, or `open_` where no such tag is open."""
+        counts = open_.scope.open if tag in INLINE or tag == "p" else self._open
+        if not counts or not counts.get(tag):
             return open_
-        at = at.parent
-    return at.parent if at is not None and at.parent is not None else open_
-
-
-def text_nodes(html: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """A page's root and its text nodes in order; a node of one space stands where a block begins or ends."""
-    root = open_ = Element("", "", None, False)
-    nodes: list[tuple[Element, str]] = []
-    at = 0
-    for found in MARKUP.finditer(html):
-        if found.start() > at and not open_.aside:
-            nodes.append((open_, unescape(html[at : found.start()])))
-        at = found.end()
-        tag = (found["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag not in INLINE:
-            nodes.append((open_, " "))
-        if found["end"]:
-            open_ = _closed(open_, tag)
-        elif tag not in EMPTY:
-            if tag == "p" or (tag == "li" and open_.tag == "li"):
-                open_ = _closed(open_, tag)
-            open_ = _opened(tag, found["rest"], open_)
-    if at < len(html) and not open_.aside:
-        nodes.append((open_, unescape(html[at:])))
-    return root, nodes
+        at, ended = open_, False
+        while not ended:
+            ended = at.tag == tag
+            self._open[at.tag] -= 1
+            if at.scope is not at:
+                at.scope.open[at.tag] -= 1
+            at = at.parent
+        return at
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -117,11 +170,11 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    root, nodes = text_nodes(html)
-    texts = [(element, text) for element, text in nodes if text.strip()]
+    page = Page(html)
+    texts = [(element, text) for element, text in page.nodes if text.strip()]
     if not texts:
         return ""
-    totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for element, text in texts:
         total = totals[element.path]
         total[0] += 1
@@ -130,22 +183,20 @@ def main_text(html: str) -> str:
     count, length, marks = np.array([totals[element.path] for element, _ in texts], float).T
     fused = _smooth(length / count) * _smooth((marks + 0.1) / count)
     for value, (element, text) in zip(fused >= LEAST_SPREAD * fused.std(), texts, strict=True):
-        at: Element | None = element if value else None
-        while at is not None:
-            at.passed += len(text)
-            at = at.parent
-    article = root
-    while inner := [x for x in article.inside if x.tag in CONTAINERS and x.passed == root.passed]:
-        article = inner[0]
-        if article.tag in ARTICLES:
-            break
-    return " ".join("".join(text for element, text in nodes if _within(element, article)).split())
-
-
-def _within(element: Element | None, article: Element) -> bool:
-    while element is not None and element is not article:
-        element = element.parent
-    return element is article
+        element.passed += len(text) if value else 0
+    for element in reversed(page.elements[1:]):
+        element.parent.passed += element.passed
+    article = root = page.elements[0]
+    for element in page.elements:
+        if element.parent is article and element.tag in CONTAINERS and element.passed == root.passed:
+            article = element
+            if article.tag in ARTICLES:
+                break
+    within = {id(article)}
+    for element in page.elements:
+        if id(element.parent) in within:
+            within.add(id(element))
+    return " ".join("".join(text for element, text in page.nodes if id(element) in within).split())
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fjordfolio.llm.licenses import PHRASES, license_scan
+from fjordfolio.llm import pages as page_module
 from fjordfolio.llm.pages import main_text, page_texts
 from fjordfolio.llm.vectors import nearest
 
@@ -90,3 +92,29 @@ def test_page_text_has_what_stands_beside_the_longest_part():
     sections = f"<section><p>{long}</p></section><section><p>Short, but part of it.</p></section>"
     for tag in ("article", "div"):
         assert main_text(f"<body>{menu}<{tag}>{sections}</{tag}></body>") == f"{long}Short, but part of it."
+
+
+def test_page_text_keeps_parts_whose_names_only_resemble_notices():
+    names = ("share-price", "menu-prices", "ad-hoc", "related-work", "notice-period")
+    sections = "".join(f'<section id="{name}"><p>Part {name}, as it is. {"Words, more. " * 9}</p></section>' for name in names)
+    dropped = "".join(f'<div class="x {name}"><p>Not this, at all.</p></div>' for name in ("ad", "share-buttons", "relatedPosts", "cookie-notice"))
+    text = main_text(f"<body><article><h1>Head</h1>{sections}{dropped}</article></body>")
+    assert all(f"Part {name}, as it is." in text for name in names)
+    assert "Not this" not in text
+
+
+def test_page_text_is_chosen_by_ratios_where_no_element_names_it(monkeypatch):
+    menu = "<div>" + "".join(f"<div><b>Item {k}</b></div>" for k in range(20)) + "</div>"
+    story = "<div>" + "<p>A long sentence, with commas, and with its points. It goes on, as stories do.</p>" * 8 + "</div>"
+    page = f"<body>{menu}{story}{menu}</body>"
+    assert "Item" not in main_text(page) and main_text(page).count("A long sentence") == 8
+    monkeypatch.setattr(page_module, "LEAST_SPREAD", 0)
+    assert "Item" in main_text(page)
+
+
+@pytest.mark.parametrize("markup", ["<a '", "<a x='", "<!", "<div>", "<div>a", "<p><i>", "<b></p>"])
+def test_time_for_broken_pages_grows_with_their_length(markup):
+    page = markup * (200_000 // len(markup))
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 10  # hours if it grew with the square
