@@ -61,8 +61,8 @@ def toxicity(
 
     `categories` maps names to conditions on `labels` (doc_id and what the
     conditions use), in the order of the chain. It is trained on at most
-    `sample_documents` labelled texts, picked by a hash of doc_id. Rows of
-    labels in which a category is NULL don't count. Returns doc_id, a
+    `sample_documents` labelled texts, picked by a hash of doc_id. Labels of
+    documents that aren't there, or with a category that is NULL, don't count. Returns doc_id, a
     probability column per category, and `flagged`, whether the last category's
     probability is at least `least`. Texts without words, and NULL, have
     probabilities of 0, as has every text if no label has a text. Other columns
@@ -70,7 +70,9 @@ def toxicity(
     """
     truth = F.concat(*(F.expr(condition).cast("int").cast("string") for condition in categories.values()))
     marks = labels.select(F.col("doc_id").alias("of"), truth.alias("marks"))
-    picked = marks.dropna().orderBy(F.xxhash64("of"), "of", "marks").limit(sample_documents)
+    # Labels of other documents would take places in the sample.
+    known_ids = documents.select(F.col("doc_id").alias("of"))
+    picked = marks.dropna().join(known_ids, "of", "left_semi").orderBy(F.xxhash64("of"), "of", "marks").limit(sample_documents)
     rows = documents.select("doc_id", "text").dropna().join(F.broadcast(picked), F.col("doc_id") == F.col("of"))
     known, sample = sampled(rows, FEATURES, "marks")
     width = len(sample.scale)

@@ -71,11 +71,13 @@ def test_toxicity_of_unlabelled_texts(spark, documents, texts):
     assert toxicity(documents.limit(0), labels).count() == 0
 
 
-def test_toxicity_learns_nothing_from_labels_left_open(spark, documents, texts):
+def test_toxicity_learns_nothing_from_open_labels_or_other_documents(spark, documents, texts):
     known = [(k, int(k % 3 == 0), rude) for k, _, _, rude in texts if k % 4 == 1]
     unknown = [(k, None if k % 4 else 1, None) for k, *_ in texts if k % 4 != 1]
+    others = [(k, 1, 0) for k in range(10_000, 12_000)]
     found = []
-    for rows in (known, known + unknown):
+    for rows in (known, known + unknown, known + others):
         labels = spark.createDataFrame(rows, "doc_id long, quality long, toxic long")
         found.append({row.doc_id: row.toxic for row in toxicity(documents, labels, sample_documents=len(known)).collect()})
     assert found[1] == pytest.approx(found[0], abs=0.01)
+    assert found[2] == pytest.approx(found[0], abs=0.01)
