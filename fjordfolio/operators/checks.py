@@ -70,15 +70,25 @@ def ledger_key_repeats(ledger: DataFrame) -> DataFrame:
     return repeated_combinations(ledger, ["date", "asset_name", "price", "amounts"])
 
 
+def missing_values(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Non-NULL values of ``column`` that equal no parent ``field`` (exact text), each with its number of rows.
+
+    The child is counted per value first, so however often a value is used, the
+    parent list meets it once.
+    """
+    keys = parent.select(F.col(field).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    used = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+    return used.join(keys, F.col("value") == F.col("_parent"), "left_anti")
+
+
 def missing_parent(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no parent ``field`` (exact text).
 
-    The parent side is reduced to its distinct keys before the anti join;
-    adaptive execution splits a hot child key across tasks.
+    The missing values are found first; Spark broadcasts them while they are few.
     """
-    keys = parent.select(F.col(field).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_parent"), "left_anti"))
+    missing = missing_values(child, column, parent, field).select(F.col("value").alias("_missing"))
+    return child.join(missing, F.col(column) == F.col("_missing"), "left_semi")
 
 
 def ledger_orphan_references(ledger: DataFrame, instruments: DataFrame,
@@ -122,6 +132,11 @@ def _count(name: str, failing: DataFrame) -> DataFrame:
         F.lit(name).alias("test"), F.col("failures").cast("bigint").alias("failures"))
 
 
+def _count_missing(name: str, child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    rows = F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failures")
+    return missing_values(child, column, parent, field).agg(rows).select(F.lit(name).alias("test"), "failures")
+
+
 def data_test_results(ledger: DataFrame, fx: DataFrame, instruments: DataFrame,
                       strategies: DataFrame, fact: DataFrame,
                       balance_check: DataFrame) -> DataFrame:
@@ -141,12 +156,9 @@ def data_test_results(ledger: DataFrame, fx: DataFrame, instruments: DataFrame,
         _count("fx_date_unique", repeated_values(fx, "date")),
         _count("staged_fx_date_unique", repeated_values(fx, "date")),
         _count("strategy_name_unique", repeated_values(strategies, "name")),
-        _count("ledger_asset_name_exists",
-               missing_parent(ledger, "asset_name", instruments, "asset_name")),
-        _count("ledger_asset_id_exists",
-               missing_parent(ledger, "asset_id", instruments, "asset_id")),
-        _count("ledger_strategy_exists",
-               missing_parent(ledger, "strategy_name", strategies, "name")),
+        _count_missing("ledger_asset_name_exists", ledger, "asset_name", instruments, "asset_name"),
+        _count_missing("ledger_asset_id_exists", ledger, "asset_id", instruments, "asset_id"),
+        _count_missing("ledger_strategy_exists", ledger, "strategy_name", strategies, "name"),
         _count("ledger_key_unique", ledger_key_repeats(ledger)),
         _count("fact_units_non_negative", failing_rows(fact, F.col("purchase_amounts") >= 0)),
         _count("fact_balance_non_negative", failing_rows(fact, F.col("balance") >= 0)),
