@@ -20,7 +20,7 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Wording of common notices, of at most 64 words. These count if most of their word pairs are there.
+#: Wording of common notices. These count if most of their word pairs are there.
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -72,7 +72,7 @@ def license_scan(
 ) -> DataFrame:
     """Licences named or quoted in every whole text of `documents` (doc_id, text).
 
-    `phrases` and `notices` map labels to wordings of 2 to 64 words. A phrase
+    `phrases` and `notices` map labels to wordings of 2 words or more. A phrase
     counts where its words stand one after another. A notice counts if at least
     `least` of its word pairs are there, on offsets that are at most
     `most_shift` words apart. Returns doc_id, n_words, n_base (places of
@@ -88,16 +88,19 @@ def license_scan(
     same = (F.col("pair") == F.col("t_pair")) & (F.col("one") == F.col("t_one")) & (F.col("two") == F.col("t_two"))
     votes = pairs.join(templates, same).select(
         "doc_id", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("offset"),
-        F.expr("shiftleft(1L, place)").alias("vote"),
+        # One bit for each place, 64 to a number.
+        F.expr("place div 64").alias("part"), F.expr("shiftleft(1L, place % 64)").alias("vote"),
     )
-    offsets = votes.groupBy("doc_id", "label", "exact", "pairs", "offset").agg(F.bit_or("vote").alias("votes"))
+    offsets = votes.groupBy("doc_id", "label", "exact", "pairs", "offset", "part").agg(F.bit_or("vote").alias("votes"))
     order = Window.partitionBy("doc_id", "label").orderBy("offset")
     apart = F.col("offset") - F.lag("offset").over(order) > F.when(F.col("exact"), 0).otherwise(most_shift)
     spans = (
         offsets.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(order))
-        .groupBy("doc_id", "label", "exact", "pairs", "span")
+        .groupBy("doc_id", "label", "exact", "pairs", "span", "part")
         .agg(F.min("offset").alias("start"), F.bit_count(F.bit_or("votes")).alias("found"))
+        .groupBy("doc_id", "label", "exact", "pairs", "span")
+        .agg(F.min("start").alias("start"), F.sum("found").alias("found"))
         .withColumn("share", F.col("found") / F.col("pairs"))
     )
     phrase = F.col("exact") & (F.col("found") == F.col("pairs"))

@@ -16,7 +16,8 @@
 4. Texts that share a band with a text of another class may still be linked to
    it. Two linked texts have one of their rarest shingles in common, if both
    leave out fewer than the similarity allows. So texts of different classes are
-   compared where they share such a shingle, and no link between them is missed.
+   compared where they share such a shingle. Only linked texts without a common
+   band can be missed, about 1 in 10,000 at a similarity of exactly 0.8.
 """
 
 from __future__ import annotations

@@ -45,6 +45,15 @@ def test_licence_places_equal_a_word_by_word_search(spark):
     assert license_scan(frame.limit(0)).count() == 0
 
 
+def test_a_whole_licence_text_is_a_wording(spark):
+    wording = [f"w{k * k % 331}" for k in range(300)]
+    texts = ["x " * 70 + " ".join(wording), " ".join(wording[:150]), " ".join([*wording[:90], "more", *wording[90:]]), "w1 w2"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row.doc_id: row for row in license_scan(frame, notices={"long": " ".join(wording)}).collect()}
+    assert [rows[k].labels for k in range(4)] == ["long", "", "long", ""]
+    assert [rows[k].score for k in range(3)] == [1, pytest.approx(149 / 299), pytest.approx(298 / 299)]
+
+
 @pytest.mark.parametrize("kind", ["random", "ties"])
 def test_nearest_vectors_equal_comparing_all(spark, kind):
     numbers = np.random.default_rng(9)
