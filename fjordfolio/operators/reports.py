@@ -7,6 +7,8 @@ no window sees a hot instrument's raw trades.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,15 +64,22 @@ def strategy_allocation_shares(by_strategy: DataFrame) -> DataFrame:
 
 
 def status_rollup_by_region(by_instrument: DataFrame) -> DataFrame:
-    """Cost, value and profit per (region, sub-region), per region, and in total."""
-    agg = by_instrument.rollup("region", "sub_region").agg(
-        F.grouping_id().alias("_gid"),
-        F.sum("purchase_sum").alias("purchase_sum"), F.sum("balance").alias("balance"),
-        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("n_instruments"))
-    level = (F.when(F.col("_gid") == 0, F.lit("sub_region"))
-             .when(F.col("_gid") == 1, F.lit("region")).otherwise(F.lit("total")))
-    return agg.select(level.alias("level"), "region", "sub_region", "purchase_sum", "balance",
-                      "profit", "n_instruments")
+    """Cost, value and profit per (region, sub-region), per region, and in total.
+
+    The total is there even without instruments. Regions and the total are summed
+    from the few rows of the level below.
+    """
+    sums = ["purchase_sum", "balance", "profit"]
+    lowest = by_instrument.groupBy("region", "sub_region").agg(
+        *(F.sum(c).alias(c) for c in sums), F.count(F.lit(1)).alias("n_instruments"))
+    count = F.coalesce(F.sum("n_instruments"), F.lit(0)).cast("bigint").alias("n_instruments")
+    above = [F.sum(c).alias(c) for c in sums] + [count]
+    none = F.lit(None).cast("string")
+    levels = {"sub_region": lowest, "region": lowest.groupBy("region").agg(*above).withColumn("sub_region", none),
+              "total": lowest.agg(*above).withColumns({"region": none, "sub_region": none})}
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(level).alias("level"), "region", "sub_region", *sums, "n_instruments")
+        for level, rows in levels.items()))
 
 
 def currency_exposure(fact: DataFrame, instruments_nok: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fjordfolio.operators.reports import status_rollup_by_region
 from fjordfolio.plans import queries as q
 
 
@@ -48,3 +49,8 @@ def test_exports_are_not_dealt_out_again(spark, data_root):
 def test_distinct_instruments_read_the_ledger_once(spark, data_root):
     text = plan_text(q.approx_distinct_instruments_by_strategy(spark, str(data_root / "sf0.001")))
     assert text.count("FileScan") == 1
+
+
+def test_region_rollup_without_instruments_has_a_total(spark, data_root):
+    rows = status_rollup_by_region(q.status_by_instrument(spark, str(data_root / "sf0.001")).limit(0)).collect()
+    assert [tuple(row) for row in rows] == [("total", None, None, None, None, None, 0)]
