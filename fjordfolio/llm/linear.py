@@ -82,14 +82,13 @@ class Sample:
     count: int
 
     @classmethod
-    def of(cls, found: list[tuple[np.ndarray, np.ndarray]], width: int) -> Sample:
-        row = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f, _ in found])
-        feature = np.concatenate([f for f, _ in found])
-        value = np.concatenate([v for _, v in found])
-        squares = np.bincount(feature, value**2, width) / len(found)
+    def of(cls, sizes: list[int], feature: np.ndarray, value: np.ndarray, width: int) -> Sample:
+        """From the numbers of features that the texts have, and these with their rates, text by text."""
+        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        squares = np.bincount(feature, value**2, width) / len(sizes)
         # Features of few texts keep a small scale, or single texts would decide.
         scale = 1 / np.sqrt(squares + squares.sum() / 2000 + 1e-12)
-        return cls(row, feature, value * scale[feature].astype(np.float32), scale, len(found))
+        return cls(row, feature, value * scale.astype(np.float32)[feature], scale, len(sizes))
 
     def take(self, rows: np.ndarray) -> Sample:
         place = np.full(self.count, -1, np.int32)
@@ -160,6 +159,11 @@ def sampled(rows: DataFrame, features: Features, label: str) -> tuple[list[str |
                 )
 
     table = rows.select("text", label).mapInArrow(found, "label string, which binary, rate binary").collect()
-    pairs = [(np.frombuffer(bytes(r.which), "<i4"), np.frombuffer(bytes(r.rate), "<f4")) for r in table]
-    nothing = [(np.zeros(1, np.int32), np.zeros(1, np.float32))]
-    return [r.label for r in table], Sample.of(pairs or nothing, 1 << features.bits)
+    width = 1 << features.bits
+    if not table:
+        return [], Sample.of([1], np.zeros(1, np.int32), np.zeros(1, np.float32), width)
+    labels, sizes = [r.label for r in table], [len(r.which) // 4 for r in table]
+    feature = np.concatenate([np.frombuffer(r.which, "<i4") for r in table])
+    value = np.concatenate([np.frombuffer(r.rate, "<f4") for r in table])
+    del table  # as large again as what was made of it
+    return labels, Sample.of(sizes, feature, value, width)
