@@ -14,6 +14,8 @@ from fjordfolio.llm import words as w
 SPACE = 0x20
 STEPS = 200
 DECAY = 1e-4
+#: Entries of a sample looked at together.
+PART = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -85,11 +87,23 @@ class Sample:
     def of(cls, sizes: list[int], feature: np.ndarray, value: np.ndarray, width: int) -> Sample:
         """From the numbers of features that the texts have, and these with their rates, text by text."""
         row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        squares = np.bincount(feature, value**2, width) / len(sizes)
+        squares = cls(row, feature, value, np.ones(width), len(sizes)).totals(power=2) / len(sizes)
         # Features of few texts keep a small scale, or single texts would decide.
         scale = 1 / np.sqrt(squares + squares.sum() / 2000 + 1e-12)
         return cls(row, feature, value * scale.astype(np.float32)[feature], scale, len(sizes))
 
+    def parts(self) -> Iterator[slice]:
+        """Runs of entries, so that what is computed from them takes little memory at a time."""
+        return (slice(a, a + PART) for a in range(0, len(self.row), PART))
+
+    def totals(self, share: np.ndarray | None = None, power: int = 1) -> np.ndarray:
+        """The sum of each feature's values, to a power, over all texts or by each text's `share`."""
+        total = np.zeros(len(self.scale))
+        for some in self.parts():
+            value = self.value[some] ** power
+            total += np.bincount(self.feature[some], value if share is None else value * share[self.row[some]], len(total))
+        return total
+
     def take(self, rows: np.ndarray) -> Sample:
         place = np.full(self.count, -1, np.int32)
         place[rows] = np.arange(len(rows))
@@ -98,20 +112,19 @@ class Sample:
 
     def telling(self, positive: np.ndarray, most: int) -> np.ndarray:
         """The at most `most` features whose rates differ most clearly between two groups of texts."""
-        width = len(self.scale)
-        within = positive[self.row]
-        counts = np.maximum(1, [positive.sum(), (~positive).sum()])
-        means = [np.bincount(self.feature[g], self.value[g], width) / n for g, n in zip((within, ~within), counts, strict=True)]
-        spread = np.sqrt(np.bincount(self.feature, self.value**2, width) / self.count)
+        means = [self.totals(group) / max(1, group.sum()) for group in (positive, ~positive)]
+        spread = np.sqrt(self.totals(power=2) / self.count)
         clear = np.abs(means[0] - means[1]) / (spread + 1e-3)
         return np.sort(np.argsort(-clear, kind="stable")[:most])
 
     def dense(self, features: np.ndarray) -> np.ndarray:
         place = np.full(len(self.scale), -1)
         place[features] = np.arange(len(features))
-        on = place[self.feature] >= 0
         found = np.zeros((self.count, len(features)), np.float32)
-        found[self.row[on], place[self.feature[on]]] = self.value[on]
+        for some in self.parts():
+            column = place[self.feature[some]]
+            on = column >= 0
+            found[self.row[some][on], column[on]] = self.value[some][on]
         return found
 
     def fit(self, positive: np.ndarray, extra: np.ndarray, *, hinge: bool = False, most: int = 1000) -> np.ndarray:
@@ -120,7 +133,8 @@ class Sample:
         The loss is the logistic one, or with `hinge` a support vector machine's squared one.
         """
         features = self.telling(positive, most)
-        columns = np.hstack([self.dense(features), extra, np.ones((self.count, 1))]).astype(np.float32)
+        others = np.hstack([extra, np.ones((self.count, 1))]).astype(np.float32)
+        columns = np.hstack([self.dense(features), others])
         sign = np.where(positive, 1, -1).astype(np.float32)
         weights = np.zeros(columns.shape[1], np.float32)
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -140,7 +154,10 @@ class Sample:
 
     def score(self, weights: np.ndarray) -> np.ndarray:
         """The features' part of each text's score; `weights` apply to plain rates, as `fit` gives them."""
-        return np.bincount(self.row, weights[self.feature] * self.value / self.scale[self.feature], self.count)
+        plain, total = weights / self.scale, np.zeros(self.count)
+        for some in self.parts():
+            total += np.bincount(self.row[some], plain[self.feature[some]] * self.value[some], self.count)
+        return total
 
 
 def sampled(rows: DataFrame, features: Features, label: str) -> tuple[list[str | None], Sample]:
