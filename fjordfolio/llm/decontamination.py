@@ -2,22 +2,25 @@
 
 The test items' word windows, a few thousand hashes per hundred items, go to
 every task. Each task rolls the same windows over its documents, looks their
-hashes up and compares the words themselves where a hash is found.
+hashes up and compares the words themselves where a hash is found. Benchmarks too
+large to send are joined instead: tasks look their documents' windows up in a filter
+of fixed size, and only those it lets through meet the test items' windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordfolio.llm import words as w
+from fjordfolio.llm.storage import saved
 
 REPORT = (
     "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, items array<string>"
@@ -49,11 +52,12 @@ def _spelled(words: w.Words, start: int, size: int) -> bytes:
     return b" ".join(words.data[a:b].tobytes() for a, b in spans).lower()
 
 
-def benchmark_windows(benchmark: DataFrame, size: int, most_bytes: int) -> list[TestWindows]:
-    """All windows of the benchmark's items (item_id, text), by length; at most `most_bytes` of text."""
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > most_bytes:
-        raise ValueError(f"the benchmark has {total} bytes of text, over {most_bytes}; check it in parts")
+def _can_be_sent(benchmark: DataFrame, most_bytes: int) -> bool:
+    return (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= most_bytes
+
+
+def benchmark_windows(benchmark: DataFrame, size: int) -> list[TestWindows]:
+    """All windows of a small benchmark's items (item_id, text), by length."""
     rows = benchmark.select(F.col("item_id").cast("string"), "text").dropna().collect()
     words = w.split(pa.array([row.text for row in rows], pa.string()), w.FOLDED_WORDS)
     by_size: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
@@ -89,6 +93,12 @@ class Leaks:
     def contaminated(self, least_share: float) -> np.ndarray:
         return (self.n_hit > 0) & (self.n_hit / np.maximum(self.words.count, 1) >= least_share)
 
+    def runs(self, k: int) -> list[tuple[int, int]]:
+        """First word and end of every hit run of text `k`."""
+        first, last = self.words.first[k : k + 2]
+        change = np.diff(np.concatenate([[0], self.hit[first:last], [0]]).astype(np.int8))
+        return list(zip(np.flatnonzero(change == 1).tolist(), np.flatnonzero(change == -1).tolist(), strict=True))
+
 
 def leaks(texts: pa.Array, tests: list[TestWindows]) -> Leaks:
     words = w.split(texts, w.FOLDED_WORDS)
@@ -110,7 +120,7 @@ def contamination(
     *,
     size: int = 13,
     least_share: float = 0.05,
-    most_benchmark_bytes: int = 1 << 26,
+    most_broadcast_bytes: int = 1 << 21,
 ) -> DataFrame:
     """How much of the `benchmark` (item_id, text) each document (doc_id, text) holds.
 
@@ -120,10 +130,14 @@ def contamination(
     items with occurring windows (n_items, their sorted ids, and the SHA-256 of
     those joined by commas) and whether at least `least_share` of its words,
     and at least one, are hit. Texts without words, NULL among them, are clean. Items
-    without id or text are left out. Other columns are ignored. A benchmark of
-    over `most_benchmark_bytes` of text raises an error.
+    without id or text are left out. Other columns are ignored, and repeated rows
+    are reported once each. A benchmark of over `most_broadcast_bytes` of text is
+    joined rather than sent to all tasks, with the same result.
     """
-    tests = benchmark_windows(benchmark, size, most_benchmark_bytes)
+    if not _can_be_sent(benchmark, most_broadcast_bytes):
+        report = _joined_report(documents.select("doc_id", "text"), benchmark, size, least_share)
+        return report.select(*(name.split()[0] for name in REPORT.split(", ")))
+    tests = benchmark_windows(benchmark, size)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +166,7 @@ def without_contaminated(
     spans_only: bool = False,
     size: int = 13,
     least_share: float = 0.05,
-    most_benchmark_bytes: int = 1 << 26,
+    most_broadcast_bytes: int = 1 << 21,
 ) -> DataFrame:
     """`documents` with all their columns, less the contaminated ones.
 
@@ -160,8 +174,15 @@ def without_contaminated(
     text from the first to the last word of each hit run. Other documents are
     returned as they are. Parameters as in `contamination`.
     """
-    tests = benchmark_windows(benchmark, size, most_benchmark_bytes)
     at = documents.columns.index("text")
+    if not _can_be_sent(benchmark, most_broadcast_bytes):
+        bad = _joined_report(documents.select("doc_id", "text"), benchmark, size, least_share).filter("contaminated")
+        bad = bad.select(F.col("doc_id").alias("_doc_id"), F.col("mark").alias("_mark"), F.col("runs").alias("_runs")).distinct()
+        same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (_mark() == F.col("_mark"))
+        if not spans_only:
+            return documents.join(bad, same, "left_anti")
+        return documents.join(bad, same, "left").drop("_doc_id", "_mark").mapInArrow(_without_runs(at), documents.schema)
+    tests = benchmark_windows(benchmark, size)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +192,7 @@ def without_contaminated(
                 if spans_only:
                     texts = rows.column("text").to_pylist()
                     for k in np.flatnonzero(bad).tolist():
-                        texts[k] = _cut(texts[k], found, k)
+                        texts[k] = _cut(texts[k], found.runs(k))
                     rows = rows.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
                     yield rows
                 else:
@@ -180,20 +201,142 @@ def without_contaminated(
     return documents.mapInArrow(clean, documents.schema)
 
 
-def _cut(text: str, found: Leaks, k: int) -> str:
-    """The text without its hit runs."""
-    first, last = found.words.first[k : k + 2]
-    hit = np.concatenate([[False], found.hit[first:last], [False]])
-    begins, ends = np.flatnonzero(hit[1:] & ~hit[:-1]), np.flatnonzero(hit[:-1] & ~hit[1:]) - 1
-    data = text.encode()
-    # Byte positions count from the batch's first text; the first word's place in this text gives the shift.
-    shift = int(found.words.start[first]) - _first_word(data)
-    kept, at = [], 0
-    for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
-        kept.append(data[at : int(found.words.start[first + a]) - shift])
-        at = int(found.words.end[first + b]) - shift
+def _cut(text: str, runs: list[tuple[int, int]]) -> str:
+    """The text without the stretches from each run's first word to the one before its end."""
+    words = w.split(pa.array([text], pa.string()), w.FOLDED_WORDS)
+    data, kept, at = text.encode(), [], 0
+    for begin, end in runs:
+        kept.append(data[at : int(words.start[begin])])
+        at = int(words.end[end - 1])
     return b"".join([*kept, data[at:]]).decode()
 
 
-def _first_word(data: bytes) -> int:
-    return int(np.argmax(w.FOLDED_WORDS.is_word[np.frombuffer(data, np.uint8)]))
+def _without_runs(at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts the runs in a batch's last column from the text in column `at`."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, runs = batch.columns
+            texts = [
+                _cut(text, [(run["begin"], run["end"]) for run in own]) if own else text
+                for text, own in zip(columns[at].to_pylist(), runs.to_pylist(), strict=True)
+            ]
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.record_batch(columns, names=batch.schema.names[:-1])
+
+    return clean
+
+
+#: Bits of the filter that tasks look windows up in: 16 MB, however large the benchmark.
+FILTER_BITS = 27
+
+#: Copies of each benchmark window, so that one found in very many documents fills no single task.
+COPIES = 8
+
+
+def _mark() -> Column:
+    """Tells texts of one doc_id apart."""
+    return F.md5(F.col("text").cast("binary"))
+
+
+def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """Every window of every item: its length, the filter bit of its hash, its words and the item."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in w.chunks(batch, "text"):
+                words = w.split(rows.column("text"), w.FOLDED_WORDS)
+                lengths = np.minimum(words.count, size)
+                for length in np.unique(lengths[lengths > 0]).tolist():
+                    at, hashes = w.windows(words, length)
+                    item = words.text_of_word[at]
+                    own = lengths[item] == length
+                    yield pa.record_batch(
+                        {
+                            "length": pa.array(np.full(own.sum(), length, np.int32)),
+                            "bit": pa.array((hashes[own] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)),
+                            "words": pa.array([_spelled(words, k, length) for k in at[own].tolist()], pa.binary()),
+                            "item": rows.column("item_id").take(pa.array(item[own])),
+                        }
+                    )
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    return items.mapInArrow(cut, "length int, bit long, words binary, item string")
+
+
+def _window_filter(windows: DataFrame) -> np.ndarray:
+    """One bit for each value that the first `FILTER_BITS` bits of a hash can have, as bytes."""
+    found = windows.groupBy(F.shiftright("bit", 3).alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits")
+    )
+    found = found.toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bits[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def _joined_report(documents: DataFrame, benchmark: DataFrame, size: int, least_share: float) -> DataFrame:
+    """The columns of `REPORT`, a mark of the text, and its hit runs of words (begin, end)."""
+    windows = saved(_item_windows(benchmark, size), "benchmark-windows")
+    lengths = sorted(row.length for row in windows.select("length").distinct().collect())
+    bits = _window_filter(windows)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in w.chunks(batch, "text"):
+                words = w.split(rows.column("text"), w.FOLDED_WORDS)
+                for length in lengths:
+                    at, hashes = w.windows(words, length)
+                    bit = hashes >> np.uint64(64 - FILTER_BITS)
+                    at = at[(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                    text = words.text_of_word[at]
+                    begin = at - words.first[text]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": rows.column("doc_id").take(pa.array(text)),
+                            "mark": rows.column("mark").take(pa.array(text)),
+                            "begin": pa.array(begin),
+                            "end": pa.array(begin + length),
+                            "words": pa.array([_spelled(words, k, length) for k in at.tolist()], pa.binary()),
+                        }
+                    )
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in w.chunks(batch, "text"):
+                n_words = pa.array(w.split(rows.column("text"), w.FOLDED_WORDS).count)
+                yield pa.record_batch([rows.column("doc_id"), rows.column("mark"), n_words], names=["doc_id", "mark", "n_words"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _mark().alias("mark"))
+    # Words hold no spaces, so windows of different lengths never have equal words.
+    items = windows.groupBy("words").agg(F.collect_set("item").alias("items"))
+    items = items.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    found = texts.mapInArrow(likely, "doc_id long, mark string, begin long, end long, words binary")
+    found = found.withColumn("copy", F.pmod(F.hash("doc_id", "mark"), F.lit(COPIES))).join(items, ["words", "copy"])
+
+    in_order = Window.partitionBy("doc_id", "mark").orderBy("begin", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("_opens", F.coalesce(F.col("begin") > before, F.lit(True)).cast("int"))
+    all_items = F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")
+    runs = found.withColumn("_run", F.sum("_opens").over(in_order)).groupBy("doc_id", "mark", "_run")
+    runs = runs.agg(F.min("begin").alias("begin"), F.max("end").alias("end"), all_items)
+    hits = runs.groupBy(F.col("doc_id").alias("_doc_id"), F.col("mark").alias("_mark")).agg(
+        F.sum(F.col("end") - F.col("begin")).alias("_hit"),
+        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs"),
+        all_items,
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("mark") == F.col("_mark"))
+    report = texts.mapInArrow(counted, "doc_id long, mark string, n_words long").join(hits, same, "left")
+    found_items = F.array_sort(F.coalesce("items", F.array().cast("array<string>")))
+    report = report.withColumn("items", found_items).withColumn("n_hit", F.coalesce("_hit", F.lit(0)))
+    return report.select(
+        "doc_id",
+        "mark",
+        "runs",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (F.col("n_hit") / F.greatest("n_words", F.lit(1)) >= least_share)).alias("contaminated"),
+        "items",
+    )

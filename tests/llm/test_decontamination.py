@@ -53,31 +53,46 @@ def tables(spark):
     )
 
 
-def test_report_equals_a_word_by_word_search(tables):
+# Benchmarks within the limit are sent to all tasks; others are joined.
+SENT_OR_JOINED = pytest.mark.parametrize("limit", [1 << 21, 10], ids=["sent", "joined"])
+
+
+@SENT_OR_JOINED
+def test_report_equals_a_word_by_word_search(tables, limit):
     documents, benchmark, texts, items = tables
-    rows = {row.doc_id: row for row in contamination(documents, benchmark).collect()}
+    rows = {row.doc_id: row for row in contamination(documents, benchmark, most_broadcast_bytes=limit).collect()}
     assert len(rows) == len(texts)
     for doc_id, text, _ in texts:
         row = rows[doc_id]
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) == by_hand(text, items)
 
 
-def test_removal_keeps_clean_documents_whole(tables):
+@SENT_OR_JOINED
+def test_removal_keeps_clean_documents_whole(tables, limit):
     documents, benchmark, texts, items = tables
     clean = {i: text for i, text, _ in texts if not by_hand(text, items)[-1]}
-    kept = without_contaminated(documents, benchmark)
+    kept = without_contaminated(documents, benchmark, most_broadcast_bytes=limit)
     assert kept.columns == documents.columns
     assert {row.doc_id: row.text for row in kept.collect()} == clean
-    cut = {row.doc_id: row.text for row in without_contaminated(documents, benchmark, spans_only=True).collect()}
+    cut = without_contaminated(documents, benchmark, spans_only=True, most_broadcast_bytes=limit)
+    cut = {row.doc_id: row.text for row in cut.collect()}
     assert len(cut) == len(texts)
     for doc_id, text, _ in texts:
         n_words, n_hit, *_ = by_hand(text, items)
         assert len(words(cut[doc_id])) == (n_words if doc_id in clean else n_words - n_hit)
 
 
-def test_empty_tables_and_a_benchmark_too_large(tables):
+@SENT_OR_JOINED
+def test_empty_tables_and_repeated_rows(tables, limit):
     documents, benchmark, texts, _ = tables
-    assert contamination(documents.limit(0), benchmark).count() == 0
-    assert contamination(documents, benchmark.limit(0)).filter("contaminated or n_hit > 0").count() == 0
-    with pytest.raises(ValueError, match="in parts"):
-        contamination(documents, benchmark, most_benchmark_bytes=10)
+    assert contamination(documents.limit(0), benchmark, most_broadcast_bytes=limit).count() == 0
+    twice = contamination(documents.union(documents), benchmark.union(benchmark), most_broadcast_bytes=limit)
+    once = contamination(documents, benchmark, most_broadcast_bytes=limit)
+    assert sorted(twice.collect()) == sorted(once.union(once).collect())
+
+
+def test_an_empty_benchmark_hits_nothing(tables):
+    documents, benchmark, *_ = tables
+    for limit in (0, -1):
+        report = contamination(documents, benchmark.limit(0), most_broadcast_bytes=limit)
+        assert report.filter("contaminated or n_hit > 0").count() == 0
