@@ -7,7 +7,7 @@ support vector machine of its own, and the class that wins most pairs is taken.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -106,9 +106,12 @@ def train_languages(labelled: DataFrame, *, per_language: int = 500) -> Language
     hash of doc_id. Rows without text or lang don't count.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    picked = picked.filter(F.col("place") <= per_language).select(F.col("doc_id").alias("picked")).distinct()
+    # A first choice in 128 parts of each language leaves few candidates for the second, however common the language.
+    picked = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(128)).alias("part"))
+    for groups in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    picked = picked.select(F.col("doc_id").alias("picked")).distinct()
     rows = usable.join(F.broadcast(picked), F.col("doc_id") == F.col("picked"))
     languages, sample = sampled(rows, FEATURES, "lang")
     if not languages:
@@ -159,16 +162,21 @@ def languages(documents: DataFrame, *, per_language: int = 500) -> DataFrame:
     return _predicted(rows, model, "doc_id long, held_out boolean, lang_pred string, score double", report)
 
 
-def with_language(documents: DataFrame, *, per_language: int = 500) -> DataFrame:
-    """`documents` with all their columns, less those whose text has no language.
+def with_language(documents: DataFrame, *, keep: Collection[str] | None = None, per_language: int = 500) -> DataFrame:
+    """`documents` with all their columns, less those whose text is in no language or in an unwanted one.
 
-    Texts without a letter, and NULL, have none. If no language can be learned,
-    all other texts are kept.
+    `keep` names the wanted languages; None keeps all. Texts without a letter, and
+    NULL, have no language. If no language can be learned, all other texts are kept.
+    The language is predicted from the text; its lang column doesn't decide. Repeated
+    rows are kept or dropped together.
     """
     model = train_languages(documents.filter(~held_out(F.col("doc_id"))), per_language=per_language)
-    learned = model is not None
+    wanted = None if keep is None else sorted(keep)
 
     def kept(rows: pa.RecordBatch, language: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        return rows.filter(pa.array(language != UNKNOWN if learned else _has_letter(rows.column("text")), pa.bool_()))
+        if model is None:
+            return rows.filter(pa.array(_has_letter(rows.column("text")), pa.bool_()))
+        good = language != UNKNOWN if wanted is None else np.isin(language.astype(str), wanted)
+        return rows.filter(pa.array(good, pa.bool_()))
 
     return _predicted(documents, model, documents.schema, kept)

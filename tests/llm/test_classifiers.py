@@ -51,6 +51,17 @@ def test_languages_of_texts_held_out(documents, texts):
     assert {row.doc_id for row in kept.collect()} == {*range(600), 604}
 
 
+def test_only_wanted_languages_stay(documents, texts):
+    extra = documents.withColumns({"score": F.lit("x"), "lang_pred": F.lit(1), "held_out": F.lit(None).cast("long")})
+    extra = extra.union(extra.filter("doc_id < 9"))
+    kept = with_language(extra, keep=["en", "fr"])
+    assert kept.columns == extra.columns
+    ids = [row.doc_id for row in kept.collect() if row.doc_id < 600]
+    wanted = {k for k in range(600) if k % 4 in (0, 2)}
+    assert len(wanted ^ set(ids)) < 600 * 0.02
+    assert all(ids.count(k) == 2 * (k in set(ids)) for k in range(9))
+
+
 def test_languages_without_labels_or_rows(documents):
     assert {row.lang_pred for row in languages(documents.filter("lang is null")).collect()} == {"und"}
     assert languages(documents.limit(0)).count() == 0
