@@ -12,10 +12,13 @@ from fjordfolio.llm import decontamination, language, near_duplicates, packing,
 from fjordfolio.llm.queries import table
 from fjordfolio.llm.storage import saved
 
+#: The languages that the training sequences are made for.
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
-    return language.with_language(docs)
+    """Drop documents whose text is in no language, or in none of `LANGUAGES`."""
+    return language.with_language(docs, keep=LANGUAGES)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written and read again."""
+    """Apply all stages to the documents table; each result is written and read again.
+
+    Documents with a NULL or empty text go in the first stage. Extra columns stay up
+    to packing. An empty table gives no sequences.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
