@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordfolio import __version__
-from fjordfolio.operators import checks, fx, ledger, portfolio, prices
+from fjordfolio.operators import checks, fx, ledger, portfolio, prices, snapshots
 from fjordfolio.sources.schemas import LEDGER_CELLS, SCHEMAS
 from fjordfolio.sources.sheet_csv import read_csv_exports
 from fjordfolio.sources.sinks import (append_rows, new_run_dir, publish_view, table_exists,
@@ -109,6 +109,31 @@ def ingest_ledger_export(spark: SparkSession, data_dir: str, export_id: int | No
     return spark.read.schema(SCHEMAS["ledger"]).parquet(f"{work}/ledger")
 
 
+def reconcile_ledger_with_sheet(spark: SparkSession, data_dir: str, export_id: int | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Make the stored ledger equal one sheet export (default the latest); returns what changed.
+
+    Loads never delete, so rows taken off the sheet, old versions and surplus copies
+    pile up in the ledger. The repaired ledger is written to ``ledger`` in the job's
+    folder. If any row of the export can't be stored, or there is no such export, nothing
+    is written and no row is returned.
+    """
+    export, stored = _sources(spark, data_dir, "ledger_export", "ledger")
+    rows = ledger.parsed_export(ledger.export_rows(export, export_id))
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("n_invalid")).first()
+    if not found["n"] or found["n_invalid"]:
+        return snapshots.ledger_differences(stored.limit(0), stored.limit(0))
+    work = out_dir or new_run_dir(spark, "reconcile_ledger_with_sheet")
+    return snapshots.ledger_differences(stored, write_table(rows.select(*LEDGER_CELLS), f"{work}/ledger"))
+
+
+def sheet_row_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write from when to when each row stood on the trade sheet."""
+    (export,) = _sources(spark, data_dir, "ledger_export")
+    out = out_dir or new_run_dir(spark, "sheet_row_history")
+    return write_table(snapshots.sheet_row_history(export), f"{out}/sheet_row_history")
+
+
 def import_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all sheet exports that lie under ``csv_dir`` as CSV files to the raw export table."""
     out = out_dir or new_run_dir(spark, "import_csv_exports")

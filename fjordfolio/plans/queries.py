@@ -14,6 +14,7 @@ from fjordfolio.operators import checks, fx, income, ledger, portfolio, prices,
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
+from fjordfolio.streaming import trades
 from fjordfolio.sources.tables import read_table, table_path
 
 # Default report day and look-back windows.
@@ -335,6 +336,14 @@ def apply_all_exports(spark: SparkSession, d: str) -> DataFrame:
     return jobs.apply_all_exports(spark, d)
 
 
+def reconcile_ledger_with_sheet(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.reconcile_ledger_with_sheet(spark, d)
+
+
+def sheet_row_history(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.sheet_row_history(spark, d)
+
+
 # ---------------------------------------------------------------- income and open cost
 
 def dividend_income(spark: SparkSession, d: str) -> DataFrame:
@@ -399,3 +408,11 @@ def stream_rate_documents(spark: SparkSession, d: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, d, "stream_rate_documents")
     streams.start_rate_store(spark, f"{table_path(d, 'rate_feed')}*", table, ckpt).awaitTermination()
     return streams.read_rate_store(spark, table)
+
+
+def stream_trades_in_nok(spark: SparkSession, d: str) -> DataFrame:
+    """Run the trade conversion stream over the folder's exports and rate documents until caught up."""
+    table, ckpt = _stream_dirs(spark, d, "stream_trades_in_nok")
+    trades.start_trade_conversion(spark, f"{table_path(d, 'ledger_export')}*", f"{table_path(d, 'rate_feed')}*",
+                                  table, ckpt).awaitTermination()
+    return trades.read_converted_trades(spark, table)
