@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fjordfolio.operators import checks, fx, income, ledger, portfolio, prices, repairs, reports, returns
+from fjordfolio.operators import checks, fx, income, ledger, performance, portfolio, prices, repairs, reports, returns
 from fjordfolio.plans import jobs
 from fjordfolio.sources.sinks import checkpoint_dir, new_run_dir, warehouse_dir, write_table
 from fjordfolio.streaming import jobs as streams
@@ -371,6 +371,16 @@ def holding_periods(spark: SparkSession, d: str) -> DataFrame:
     return returns.holding_periods(_t(spark, d, "ledger"), _t(spark, d, "instruments"), _t(spark, d, "daily_closes"))
 
 
+def strategy_monthly_returns(spark: SparkSession, d: str) -> DataFrame:
+    return performance.strategy_monthly_returns(_t(spark, d, "ledger"), _t(spark, d, "instruments"), _t(spark, d, "daily_closes"),
+                                                _t(spark, d, "fx_rates"), _t(spark, d, "dividends"))
+
+
+def value_at_risk(spark: SparkSession, d: str) -> DataFrame:
+    return performance.value_at_risk(_t(spark, d, "ledger"), _t(spark, d, "instruments"), _t(spark, d, "daily_closes"),
+                                     _t(spark, d, "fx_rates"))
+
+
 # ---------------------------------------------------------------- repairs of the sheet
 
 def orphan_name_suggestions(spark: SparkSession, d: str) -> DataFrame:
