@@ -156,6 +156,10 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
     from it are set apart first. Only these few go from one export to the next; all
     other rows are joined and written once, at the end, whatever the number of exports.
 
+    An export that can't be loaded leaves the ledger as it is, and the next one follows.
+    So does one that lists a stored trade twice with new versions, as nothing tells
+    which of them counts. The progress log says ``rejected`` or ``ambiguous``.
+
     A progress log has a row for each finished step of each batch of exports, and for
     the ledger that the batch started from. A restarted job goes on after the last
     finished step. Later on, finished batches count as long as they started from the
@@ -203,7 +207,9 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
         part = spark.read.schema(SCHEMAS["ledger"]).parquet(part_path)
         rows = spark.read.parquet(f"{staged}/rows").where(F.col("export_id") == F.lit(int(export_id)))
         changes, outcome = _changes_to_load(part, rows, f"{run}/export-{export_id}/staged_changes")
-        if changes is not None:
+        if changes is not None and not ledger.ambiguous_trades(part, changes).isEmpty():
+            outcome = "ambiguous"
+        elif changes is not None:
             part_path = f"{run}/export-{export_id}/ledger_part"
             write_table(ledger.merge_ledger(part, changes), part_path)
         log(step, outcome, part_path)

@@ -8,26 +8,56 @@ and then every line knows its record.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fjordfolio.sources.schemas import LEDGER_CELLS, LEDGER_EXPORT
 
 FILE = ("export_id", "exported_at", "file")
 BLOCK = (*FILE, "block")
+COUNTS = ("odd", "_before", "_lines", "_even")
+
+
+def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count quotes and lines through each block; lines come in the order of their file."""
+    block, odd, lines, even = None, 0, 0, 0
+    for batch in batches:
+        quotes = pc.count_substring(batch["value"], '"').to_numpy(zero_copy_only=False)
+        files, starts = batch["file"], batch["block"].to_numpy(zero_copy_only=False)
+        turns = np.flatnonzero(pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False) | (starts[1:] != starts[:-1])) + 1
+        counted = np.empty((4, len(quotes)), dtype=np.int64)
+        for first, end in zip([0, *turns], [*turns, len(quotes)]):
+            if first == end:
+                continue
+            if (here := (files[int(first)].as_py(), starts[first])) != block:
+                block, odd, lines, even = here, 0, 0, 0
+            odds = (odd + np.cumsum(quotes[first:end], dtype=np.int64)) % 2
+            counted[0, first:end] = odds
+            counted[1, first:end] = np.concatenate([[odd if lines else -1], odds[:-1]])
+            counted[2, first:end] = lines + np.arange(1, end - first + 1)
+            counted[3, first:end] = even + np.cumsum(odds == 0)
+            odd, lines, even = odds[-1], counted[2, end - 1], counted[3, end - 1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, counted)], names=[*batch.schema.names, *COUNTS])
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with counts within their block: lines before, and those of them after an even number of quotes."""
+    """Lines with counts within their block, made while it is read, so no text is moved for them.
+
+    ``odd``: whether the quotes up to the line's end are odd in number; ``_before``: the same for
+    the line before, or -1; ``_lines``: lines so far; ``_even``: those of them that are not odd.
+    """
     text = (spark.read.option("lineSep", "\n").schema("value string, export_id bigint, exported_at timestamp").text(path)
             .select("export_id", "exported_at", F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
                     "value"))
-    so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    lines = text.withColumn("odd", F.sum(quotes % 2).over(so_far) % 2)
-    return (lines.withColumn("_lines", F.count(F.lit(1)).over(so_far))
-            .withColumn("_even", F.count_if(F.col("odd") == 0).over(so_far)))
+    schema = StructType([*text.schema.fields, *(StructField(name, LongType()) for name in COUNTS)])
+    return text.mapInArrow(_with_counts, schema)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
@@ -40,15 +70,14 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     ends = F.when(F.col("opens") == 0, F.col("even")).otherwise(F.col("lines") - F.col("even"))
     blocks = blocks.withColumn("done", F.coalesce(F.sum(ends).over(before), F.lit(0)))
 
-    placed = lines.join(blocks.select(*BLOCK, "opens", "done"), [*BLOCK])
+    # The list of blocks is short, whatever the size of the files.
+    placed = lines.join(F.broadcast(blocks.select(*BLOCK, "opens", "done")), [*BLOCK])
     # A line ends its record if the quotes up to its end are even in number.
     last = F.col("odd") == F.col("opens")
     ended = F.when(F.col("opens") == 0, F.col("_even")).otherwise(F.col("_lines") - F.col("_even"))
-    placed = placed.select(*BLOCK, "place", "value", last.alias("last"),
-                           (F.col("done") + ended + F.when(last, 0).otherwise(1)).alias("row_no"))
     # Most lines are a record each. The first one of a block may go on with one of the block before.
-    previous = F.lag("last").over(Window.partitionBy(*BLOCK).orderBy("place"))
-    placed = placed.withColumn("whole", F.col("last") & F.coalesce(previous, F.lit(False)))
+    placed = placed.select(*BLOCK, "place", "value", (last & (F.col("_before") == F.col("opens"))).alias("whole"),
+                           (F.col("done") + ended + F.when(last, 0).otherwise(1)).alias("row_no"))
     parts = placed.where(~F.col("whole")).groupBy(*FILE, "row_no").agg(
         F.array_sort(F.collect_list(F.struct("block", "place", "value"))).alias("parts"))
     joined = parts.select(*FILE, "row_no", F.array_join(F.transform("parts", lambda x: x["value"]), "\n").alias("value"))

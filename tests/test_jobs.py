@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
 from fjordfolio.plans import jobs
 from fjordfolio.plans import queries as q
+from fjordfolio.sources.schemas import SCHEMAS
 from fjordfolio.sources.tables import read_table
 from frames import diff_frames
 
@@ -105,6 +107,21 @@ def test_apply_all_exports_equals_loading_them_one_by_one(spark, data_root):
     assert diff_frames(together.toPandas(), stored.select(*together.columns).toPandas()) is None
 
 
+def test_an_ambiguous_export_does_not_stop_the_others(spark):
+    """The second of three exports gives one stored trade two new versions."""
+    day = dt.date(2025, 1, 2)
+    row = lambda version, name="Alpha": ("2025/1/2", name, "A1", "10", "NOK", "5", "growth", None, version)
+    sheets = [[row("2")], [row("3"), row("4"), row("1", "Beta")], [row("5"), row("1", "Gamma")]]
+    work = Path(tempfile.mkdtemp(prefix="apply-ambiguous-"))
+    spark.createDataFrame([(k, dt.datetime(2025, 2, 1 + k), n + 2, *cells) for k, sheet in enumerate(sheets) for n, cells in enumerate(sheet)],
+                          SCHEMAS["ledger_export"]).write.parquet(str(work / "ledger_export.parquet"))
+    spark.createDataFrame([(day, "Alpha", "A1", 10.0, "NOK", 5, "growth", None, 1)], SCHEMAS["ledger"]).write.parquet(str(work / "ledger.parquet"))
+    found = jobs.apply_all_exports(spark, str(work), state_dir=str(work / "state"))
+    assert sorted((r["asset_name"], r["version"]) for r in found.collect()) == [("Alpha", 5), ("Gamma", 1)]
+    log = spark.read.parquet(str(work / "state" / "_progress")).orderBy("step").collect()
+    assert [r["outcome"] for r in log] == ["staged", "merged", "ambiguous", "merged", "published"]
+
+
 def test_unchanged_export_writes_nothing(spark, data_root):
     d = str(data_root / "sf0.001")
     first = tempfile.mkdtemp(prefix="ingest-first-")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fjordfolio.operators.reports import status_rollup_by_region
 from fjordfolio.plans import queries as q
+from fjordfolio.sources.schemas import LEDGER_CELLS
+from fjordfolio.sources.sheet_csv import read_csv_exports
 
 
 def plan_text(df) -> str:
@@ -54,3 +58,27 @@ def test_distinct_instruments_read_the_ledger_once(spark, data_root):
 def test_region_rollup_without_instruments_has_a_total(spark, data_root):
     rows = status_rollup_by_region(q.status_by_instrument(spark, str(data_root / "sf0.001")).limit(0)).collect()
     assert [tuple(row) for row in rows] == [("total", None, None, None, None, None, 0)]
+
+
+def dealt(df) -> list[str]:
+    """The plan's exchanges, each with the steps between it and the next ones."""
+    return re.split(r"(?=\b(?:Broadcast)?Exchange )", plan_text(df))[1:]
+
+
+def test_exports_are_compared_in_one_shuffle(spark, data_root):
+    parts = dealt(q.export_changes(spark, str(data_root / "sf0.001")))
+    assert sum("strategy_details" in part.split("\n")[0] for part in parts) == 1
+
+
+def test_csv_lines_are_not_shuffled(spark, tmp_path):
+    folder = tmp_path / "export_id=1" / "exported_at=2025-02-01"
+    folder.mkdir(parents=True)
+    (folder / "export.csv").write_text(",".join(LEDGER_CELLS) + "\n")
+    parts = [part for part in dealt(read_csv_exports(spark, str(tmp_path))) if part.startswith("Exchange")]
+    assert parts and all("Aggregate" in part for part in parts)
+
+
+def test_filled_in_months_of_an_instrument_are_not_shuffled(spark, data_root):
+    parts = dealt(q.strategy_monthly_returns(spark, str(data_root / "sf0.001")))
+    filled = [part.split("\n")[0] for part in parts if "Generate explode(sequence(" in part]
+    assert filled and not any("asset_name" in keys for keys in filled)
