@@ -199,13 +199,15 @@ def apply_all_exports(spark: SparkSession, data_dir: str, state_dir: str | None
         _stage_changed_trades(export.where(F.col("export_id").isin([int(x) for x in todo])), current, run)
         log(STAGED, "staged", run)
     staged = steps.get(STAGED, ("", run))[1]
+    # There are no files to tell the columns from when no export changes anything.
+    staged_rows = spark.read.schema(ledger.parsed_export(export).schema).parquet(f"{staged}/rows")
     part_path = f"{staged}/ledger_part"
     for step, export_id in enumerate(todo):
         if step in steps:
             part_path = steps[step][1]
             continue
         part = spark.read.schema(SCHEMAS["ledger"]).parquet(part_path)
-        rows = spark.read.parquet(f"{staged}/rows").where(F.col("export_id") == F.lit(int(export_id)))
+        rows = staged_rows.where(F.col("export_id") == F.lit(int(export_id)))
         changes, outcome = _changes_to_load(part, rows, f"{run}/export-{export_id}/staged_changes")
         if changes is not None and not ledger.ambiguous_trades(part, changes).isEmpty():
             outcome = "ambiguous"

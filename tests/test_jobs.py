@@ -122,6 +122,18 @@ def test_an_ambiguous_export_does_not_stop_the_others(spark):
     assert [r["outcome"] for r in log] == ["staged", "merged", "ambiguous", "merged", "published"]
 
 
+def test_exports_that_change_nothing_leave_the_ledger_as_it_is(spark):
+    cells = ("2025/1/2", "Alpha", "A1", "10", "NOK", "5", "growth", None, "1")
+    work = Path(tempfile.mkdtemp(prefix="apply-unchanged-"))
+    spark.createDataFrame([(k, dt.datetime(2025, 2, k), 2, *cells) for k in (1, 2)], SCHEMAS["ledger_export"]).write.parquet(str(work / "ledger_export.parquet"))
+    stored = (dt.date(2025, 1, 2), "Alpha", "A1", 10.0, "NOK", 5, "growth", None, 1)
+    spark.createDataFrame([stored], SCHEMAS["ledger"]).write.parquet(str(work / "ledger.parquet"))
+    found = jobs.apply_all_exports(spark, str(work), state_dir=str(work / "state"))
+    assert [tuple(r) for r in found.collect()] == [stored]
+    log = spark.read.parquet(str(work / "state" / "_progress")).orderBy("step").collect()
+    assert [r["outcome"] for r in log] == ["staged", "unchanged", "unchanged", "published"]
+
+
 def test_unchanged_export_writes_nothing(spark, data_root):
     d = str(data_root / "sf0.001")
     first = tempfile.mkdtemp(prefix="ingest-first-")
