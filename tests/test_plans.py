@@ -70,6 +70,12 @@ def test_exports_are_compared_in_one_shuffle(spark, data_root):
     assert sum("strategy_details" in part.split("\n")[0] for part in parts) == 1
 
 
+def test_export_rows_are_dealt_out_before_they_are_counted(spark, data_root):
+    parts = dealt(q.export_changes(spark, str(data_root / "sf0.001")))
+    rows = [part for part in parts if "strategy_details" in part.split("\n")[0]]
+    assert rows and not any("Aggregate" in part for part in rows)
+
+
 def test_csv_lines_are_not_shuffled(spark, tmp_path):
     folder = tmp_path / "export_id=1" / "exported_at=2025-02-01"
     folder.mkdir(parents=True)
