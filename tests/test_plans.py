@@ -7,6 +7,7 @@ import re
 import pytest
 
 from fjordfolio.operators.reports import status_rollup_by_region
+from fjordfolio.operators.returns import ROWS_PER_TASK, dealt_out
 from fjordfolio.plans import queries as q
 from fjordfolio.sources.schemas import LEDGER_CELLS
 from fjordfolio.sources.sheet_csv import read_csv_exports
@@ -88,3 +89,21 @@ def test_filled_in_months_of_an_instrument_are_not_shuffled(spark, data_root):
     parts = dealt(q.strategy_monthly_returns(spark, str(data_root / "sf0.001")))
     filled = [part.split("\n")[0] for part in parts if "Generate explode(sequence(" in part]
     assert filled and not any("asset_name" in keys for keys in filled)
+
+
+def test_trades_and_closes_are_dealt_out_before_they_are_grouped(spark, data_root):
+    text = plan_text(q.strategy_monthly_returns(spark, str(data_root / "sf0.001")))
+    keys = [re.findall(r"\b(?:strategy_name|asset_name|symbol|date|_from|_month)\b", found)
+            for found in re.findall(r"hashpartitioning\((.*?), \d+\)", text)]
+    assert ["symbol"] in keys and ["asset_name"] in keys
+    assert not [found for found in keys if len(found) > 1 and {"symbol", "asset_name"} & set(found)]
+
+
+@pytest.mark.parametrize("n_rows, tasks", [(10, 3), (5 * ROWS_PER_TASK, 5)])
+def test_more_rows_are_dealt_out_to_more_tasks(spark, n_rows, tasks):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert dealt_out(spark.range(9), "id", n_rows).rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
