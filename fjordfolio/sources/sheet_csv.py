@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -24,26 +23,26 @@ BLOCK = (*FILE, "block")
 COUNTS = ("odd", "_before", "_lines", "_even")
 
 
-def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def _counts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Count quotes and lines through each block; lines come in the order of their file."""
     block, odd, lines, even = None, 0, 0, 0
-    for batch in batches:
-        quotes = pc.count_substring(batch["value"], '"').to_numpy(zero_copy_only=False)
-        files, starts = batch["file"], batch["block"].to_numpy(zero_copy_only=False)
-        turns = np.flatnonzero(pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False) | (starts[1:] != starts[:-1])) + 1
-        counted = np.empty((4, len(quotes)), dtype=np.int64)
+    for here, quotes in batches:
+        here, quotes = (column.to_numpy(zero_copy_only=False) for column in (here, quotes))
+        turns = np.flatnonzero(here[1:] != here[:-1]) + 1
+        counted = np.empty((len(COUNTS), len(quotes)), dtype=np.int64)
         for first, end in zip([0, *turns], [*turns, len(quotes)]):
             if first == end:
                 continue
-            if (here := (files[int(first)].as_py(), starts[first])) != block:
-                block, odd, lines, even = here, 0, 0, 0
+            if here[first] != block:
+                block, odd, lines, even = here[first], 0, 0, 0
             odds = (odd + np.cumsum(quotes[first:end], dtype=np.int64)) % 2
             counted[0, first:end] = odds
             counted[1, first:end] = np.concatenate([[odd if lines else -1], odds[:-1]])
             counted[2, first:end] = lines + np.arange(1, end - first + 1)
             counted[3, first:end] = even + np.cumsum(odds == 0)
             odd, lines, even = odds[-1], counted[2, end - 1], counted[3, end - 1]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, counted)], names=[*batch.schema.names, *COUNTS])
+        yield pa.StructArray.from_arrays([*map(pa.array, counted)], names=[*COUNTS])
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,13 +50,16 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``odd``: whether the quotes up to the line's end are odd in number; ``_before``: the same for
     the line before, or -1; ``_lines``: lines so far; ``_even``: those of them that are not odd.
+    Python gets two numbers a line: one that tells its block from the next, and its quotes.
     """
     text = (spark.read.option("lineSep", "\n").schema("value string, export_id bigint, exported_at timestamp").text(path)
             .select("export_id", "exported_at", F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
                     "value"))
-    schema = StructType([*text.schema.fields, *(StructField(name, LongType()) for name in COUNTS)])
-    return text.mapInArrow(_with_counts, schema)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    # Not deterministic, as a line's counts depend on the lines before it: no filter may go first.
+    counts = _counts.asNondeterministic()(F.xxhash64("file", "block"), quotes)
+    return text.select("*", counts.alias("counts")).select(*text.columns, "counts.*")
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -85,6 +85,16 @@ def test_csv_lines_are_not_shuffled(spark, tmp_path):
     assert parts and all("Aggregate" in part for part in parts)
 
 
+def test_csv_text_is_not_sent_through_python(spark, tmp_path):
+    folder = tmp_path / "export_id=1" / "exported_at=2025-02-01"
+    folder.mkdir(parents=True)
+    (folder / "export.csv").write_text(",".join(LEDGER_CELLS) + "\n")
+    text = plan_text(read_csv_exports(spark, str(tmp_path)))
+    sent = re.findall(r"ArrowEvalPython \[_counts\((.*)\)#\d+\]", text)
+    assert "MapInArrow" not in text and sent
+    assert all(re.match(r"xxhash64\([^()]*\), \(octet_length\(", numbers) for numbers in sent)
+
+
 def test_filled_in_months_of_an_instrument_are_not_shuffled(spark, data_root):
     parts = dealt(q.strategy_monthly_returns(spark, str(data_root / "sf0.001")))
     filled = [part.split("\n")[0] for part in parts if "Generate explode(sequence(" in part]
